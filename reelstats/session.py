@@ -8,6 +8,7 @@ filesystem every executor sees (HDFS, S3, ...), never a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,11 +60,43 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        # A single-process session: the driver's own disk is the shared folder.
+        root = tempfile.mkdtemp(prefix="reelstats-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under the shared root."""
     return f"{checkpoint_root(spark)}/reelstats/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs with a Pandas stage run library code inside executors. When the
+    package was not shipped at submit time (``--py-files``), a zip of it is
+    written to the shared work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    import reelstats
+
+    package_dir = os.path.dirname(os.path.abspath(reelstats.__file__))
+    target = work_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "reelstats"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="reelstats")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -28,8 +28,9 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\r\n",
 }
 
-# Reading an export back: an unquoted empty field is NULL, "" is empty text.
-CSV_READBACK_OPTIONS = dict(CSV_READ_OPTIONS, nullValue="")
+# Reading an export back uses the raw-file dialect: an unquoted empty field
+# is NULL and a quoted empty field ("") is empty text.
+CSV_READBACK_OPTIONS = dict(CSV_READ_OPTIONS)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
