@@ -275,3 +275,8 @@ p AS (SELECT a.movie_id, b.movie_id AS neighbor_id,
 SELECT * FROM (
   SELECT *, rank() OVER (PARTITION BY movie_id ORDER BY similarity DESC) AS sim_rank FROM p) r
 WHERE sim_rank <= 10"""
+
+
+def approx_similar_movies_genome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate ten nearest genome neighbours per movie (inverted-file search)."""
+    return GN.approx_similar_movies(genome_vectors(spark, tables_dir), 10)

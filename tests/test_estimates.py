@@ -85,3 +85,15 @@ def test_neighbours_match_brute_force(spark, tables):
     # Small blocks force many block pairs, so the merge across blocks is exercised.
     got = GN.similar_movies(vectors, 10, block_size=4).collect()
     assert {(r.movie_id, r.neighbor_id, r.sim_rank) for r in got} == expected
+
+
+def test_approx_neighbours_recall(spark, tables):
+    exact = {(r.movie_id, r.neighbor_id): r.similarity
+             for r in activity.similar_movies_genome(spark, tables).collect()}
+    got = {(r.movie_id, r.neighbor_id): r.similarity
+           for r in activity.approx_similar_movies_genome(spark, tables).collect()}
+    assert len(set(exact) & set(got)) >= 0.9 * len(exact)
+    vectors = {r.movie_id: np.array(r.vector) for r in activity.genome_vectors(spark, tables).collect()}
+    for (a, b), s in got.items():
+        va, vb = vectors[a], vectors[b]
+        assert s == pytest.approx(float(va @ vb / (np.linalg.norm(va) * np.linalg.norm(vb))), abs=1e-9)
