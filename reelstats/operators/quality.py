@@ -7,7 +7,7 @@ projection; none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import NO_GENRES, GENRE_DELIMITER, has_edge_blank, release_year, split_list
@@ -50,19 +50,22 @@ def catalogue_issues(movies: DataFrame, delimiter: str = GENRE_DELIMITER,
     with white space).
     """
     tokens = split_list("genres", delimiter)
-    shared = F.count("movie_id").over(Window.partitionBy("title")) > 1
+    # Titles carried by more than one row, found by a partial aggregation so a
+    # title repeated across many rows never lands whole in one window task.
+    shared = (movies.groupBy("title").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("title", F.lit(True).alias("_shared")))
     checks = [
         ("null_genres", F.col("genres").isNull()),
         ("placeholder", F.col("genres") == F.lit(placeholder)),
         ("empty_token", F.array_contains(tokens, F.lit(""))),
         ("repeated_token", F.size(F.array_distinct(tokens)) < F.size(tokens)),
         ("no_year", release_year("title").isNull()),
-        ("shared_title", F.col("_shared")),
+        ("shared_title", F.col("_shared").isNotNull()),
         ("edge_blank", has_edge_blank("title") | F.exists(tokens, has_edge_blank)),
     ]
     issues = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                       lambda x: x.isNotNull())
-    return (movies.withColumn("_shared", shared)
+    return (movies.join(shared, "title", "left")
             .select("movie_id", "title", F.explode(issues).alias("issue")))
 
 

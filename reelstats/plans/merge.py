@@ -155,13 +155,14 @@ def ratings_store_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store typed ratings partitioned by UTC ``YYYY-MM``; return rows per partition.
 
     Dynamic partition overwrite replaces exactly the months being written, so
-    a rerun never duplicates rows. Rows are sorted by month inside each task
-    so a task writes its months one file at a time.
+    a rerun never duplicates rows. A rebalance on the month lets adaptive
+    execution size the write tasks: each task holds few months (few open
+    files) and a month far larger than the rest is split over several tasks.
     """
     path = f"{work_dir(spark, 'ratings_store_by_month')}/ratings_by_month"
     typed = with_submit_time(read_table(spark, tables_dir, "ratings"))
     by_month = typed.withColumn("month", F.date_format("submit_time", "yyyy-MM"))
-    store_table(by_month.sortWithinPartitions("month"), path, partition_by=["month"])
+    store_table(by_month.hint("rebalance", "month"), path, partition_by=["month"])
     stored = read_stored(spark, path)
     return stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
