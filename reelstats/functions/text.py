@@ -63,6 +63,20 @@ def normalise_tag(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
 
 
+def title_name_key(title: Column | str, pattern: str = YEAR_PATTERN) -> Column:
+    """A title's name for matching titles that differ only in form.
+
+    Lower-cases, drops every '(dddd)' year group, moves a trailing English
+    article to the front ("matrix, the" -> "the matrix"), turns each run of
+    characters that are not letters or digits into one blank and trims.
+    A title with no letters or digits gives ''.
+    """
+    name = F.trim(F.regexp_replace(F.lower(_col(title)), pattern, ""))
+    name = F.regexp_replace(name, r"^(.*), (the|a|an)$", "$2 $1")
+    name = F.regexp_replace(name, r"[^\p{L}\p{N}]+", " ")
+    return F.trim(name)
+
+
 def has_edge_blank(text: Column | str) -> Column:
     """True when the text begins or ends with white space."""
     return _col(text).rlike(r"(?U)^\s|\s$")

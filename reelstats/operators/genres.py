@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.ranking import rank_within, top_k_within
+from reelstats.operators.ranking import rank_by_count, rank_within, top_k_within
 
 REPORT_THRESHOLDS = (4.0, 3.5, 3.0)
 
@@ -102,3 +102,24 @@ def genre_threshold_shares(cohort: DataFrame, bridge: DataFrame,
         shares.append(F.try_divide(F.col(c).cast("double"),
                                    F.nullif(total, F.lit(0)).cast("double")).alias(share))
     return counts.select("genre", "all_count", *names, *shares)
+
+
+def genre_share_shift(cohort: DataFrame, bridge: DataFrame,
+                      thresholds: tuple[float, float, float] = (3.0, 3.5, 4.0)) -> DataFrame:
+    """How each named genre's share moves from the whole cohort to the titles
+    above each threshold.
+
+    Per genre: count, share and rank in the cohort; then for each threshold
+    the count, share, ``shift`` (that share minus the cohort share) and rank.
+    Ranks are by count, largest first, ties sharing a rank, and come from
+    histograms of the counts rather than single-partition windows.
+    """
+    shares = genre_threshold_shares(cohort, bridge, thresholds)
+    for count_col, rank_col in [("all_count", "rank_all"), ("n30", "rank_30"),
+                                ("n35", "rank_35"), ("n40", "rank_40")]:
+        shares = rank_by_count(shares, count_col, rank_col=rank_col)
+    columns = ["genre", "all_count", "share_all", "rank_all"]
+    for suffix in ["30", "35", "40"]:
+        shift = (F.col(f"share_{suffix}") - F.col("share_all")).alias(f"shift_{suffix}")
+        columns += [f"n{suffix}", f"share_{suffix}", shift, f"rank_{suffix}"]
+    return shares.select(*columns)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.text import NO_GENRES, GENRE_DELIMITER, has_edge_blank, release_year, split_list
+from reelstats.functions.text import (NO_GENRES, GENRE_DELIMITER, has_edge_blank, release_year,
+                                     split_list, title_name_key)
 from reelstats.functions.time import epoch_is_integer
 
 # Valid star ratings: 0.5 to 5.0 in half stars.
@@ -40,6 +41,29 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                                            F.count("user_id").alias("users"))
 
 
+def title_year_duplicates(movies: DataFrame) -> DataFrame:
+    """Catalogue rows that may describe one film under several ids, for merge review.
+
+    Rows match when their release years are equal and their
+    :func:`title_name_key` names are equal and non-empty; a group is
+    reported when it holds two or more distinct movie ids. Rows without a
+    year are not compared. One row per distinct (movie_id, title) of each
+    group, with the group's ``ids``: the group sizes come from a partial
+    aggregation and are joined back, so no group is ever collected into one
+    row or task.
+    """
+    keyed = (movies.select("movie_id", "title",
+                           release_year("title").alias("movie_year"),
+                           title_name_key("title").alias("name_key"))
+             .where(F.col("movie_year").isNotNull() & (F.col("name_key") != ""))
+             .distinct())
+    groups = (keyed.groupBy("movie_year", "name_key")
+              .agg(F.count_distinct("movie_id").alias("ids"))
+              .where(F.col("ids") > 1))
+    return keyed.join(groups, ["movie_year", "name_key"]).select(
+        "movie_year", "name_key", "movie_id", "title", "ids")
+
+
 def catalogue_issues(movies: DataFrame, delimiter: str = GENRE_DELIMITER,
                      placeholder: str = NO_GENRES) -> DataFrame:
     """``(movie_id, title, issue)``, one row per catalogue row and issue that applies.

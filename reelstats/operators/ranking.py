@@ -42,22 +42,36 @@ def top_k_within(df: DataFrame, partition_by: Sequence[str], measure: str, k: in
     return ranked.where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("bigint"))
 
 
+def rank_by_count(df: DataFrame, measure: str, partition_by: Sequence[str] = (),
+                  rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col``: the descending rank of the count ``measure`` within each group.
+
+    No window ever sees the rows themselves. The rows are reduced to a
+    histogram of (group, distinct value) -> rows, each rank is ``1 + rows of
+    the group with a larger value`` (a running sum over that histogram), and
+    the rank is joined back. n counts summing to N take at most sqrt(2N)
+    distinct values, so even a group holding a third of all rows gives a
+    small histogram. Group keys match NULL to NULL.
+    """
+    keys = list(partition_by)
+    histogram = df.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = (Window.partitionBy(*keys).orderBy(F.col(measure).desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    ahead = histogram.select(
+        *[F.col(c).alias(f"_h_{c}") for c in keys + [measure]],
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1).cast("bigint").alias(rank_col))
+    on = [F.col(c).eqNullSafe(F.col(f"_h_{c}")) for c in keys + [measure]]
+    return df.join(ahead, on).drop(*[f"_h_{c}" for c in keys + [measure]])
+
+
 def global_top_k_by_count(df: DataFrame, measure: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank by ``measure`` (descending, over the whole table) is at most ``k``.
 
     ``measure`` must be a non-negative count. Instead of one window over the
     whole table (a single task), the k-th largest value is found with a
     distributed top-k, rows at or above it are kept, and each rank comes from
-    a histogram of the distinct kept values: ``1 + rows with a larger value``.
-    A table of n counts summing to N has at most sqrt(2N) distinct values, so
-    the histogram stays small whatever the table size.
+    :func:`rank_by_count` over the kept rows.
     """
     cutoff = df.select(measure).orderBy(F.col(measure).desc()).limit(k).agg(F.min(measure))
     kept = df.where(F.col(measure) >= cutoff.scalar())
-    histogram = kept.groupBy(measure).agg(F.count(F.lit(1)).alias("_rows"))
-    ahead = (histogram.withColumn(
-        "_ahead", F.coalesce(F.sum("_rows").over(
-            Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)))
-             .select(measure, (F.col("_ahead") + 1).cast("bigint").alias(rank_col)))
-    return kept.join(ahead, measure)
+    return rank_by_count(kept, measure, rank_col=rank_col)

@@ -103,6 +103,11 @@ def top_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TG.top_user_tags(_t(spark, tables_dir, "tags"), 20)
 
 
+def user_tag_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised tag uses per UTC submit year, ranked within the year."""
+    return TG.tag_trend_by_year(_t(spark, tables_dir, "tags"))
+
+
 def approx_top_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised tags used on at least 1% of tag rows."""
     return TG.heavy_hitter_tags(_t(spark, tables_dir, "tags"), 0.01)
@@ -223,6 +228,14 @@ SELECT * FROM (
   WHERE tag <> '') r
 WHERE tag_rank <= 20"""
 
+USER_TAG_TREND_BY_YEAR_SQL = f"""
+SELECT submit_year, tag, uses, movies, users,
+       rank() OVER (PARTITION BY submit_year ORDER BY uses DESC) AS tag_rank
+FROM (SELECT CAST(year({_EPOCH_TS}) AS INTEGER) AS submit_year, {_NORM.format(c='tag')} AS tag,
+             count(*) AS uses, count(DISTINCT movie_id) AS movies, count(DISTINCT user_id) AS users
+      FROM tags WHERE tag IS NOT NULL GROUP BY 1, 2) t
+WHERE tag <> ''"""
+
 APPROX_TOP_USER_TAGS_SQL = f"""
 WITH t AS (SELECT {_NORM.format(c='tag')} AS tag FROM tags WHERE tag IS NOT NULL),
 n AS (SELECT * FROM t WHERE tag <> '')

@@ -78,6 +78,11 @@ def catalogue_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.catalogue_issues(_movies(spark, tables_dir))
 
 
+def title_year_duplicates_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that share a release year and a normalised name, for merge review."""
+    return Q.title_year_duplicates(_movies(spark, tables_dir))
+
+
 # --- The same results in SQL ------------------------------------------------
 
 GENRE_ROWS_SQL = """
@@ -117,3 +122,21 @@ SELECT m.movie_id, m.title,
        NULLIF(regexp_extract(m.title, '\\(([0-9]{4})\\)', 1), '') AS movie_year,
        string_split(m.genres, '|') AS genre_list, l.ext_id, l.alt_ext_id
 FROM movie_list m LEFT JOIN links l ON m.movie_id = l.movie_id"""
+
+# The title name key: lower-case, year groups dropped, trailing article moved
+# to the front, runs of non-letters/digits to one blank, trimmed.
+_NAME_KEY = r"""trim(regexp_replace(
+    regexp_replace(trim(regexp_replace(lower(title), '\(([0-9]{4})\)', '', 'g')),
+                   '^(.*), (the|a|an)$', '\2 \1'),
+    '[^\pL\pN]+', ' ', 'g'))"""
+
+TITLE_YEAR_DUPLICATES_AUDIT_SQL = f"""
+WITH k AS (SELECT DISTINCT movie_id, title,
+                  regexp_extract(title, '\\(([0-9]{{4}})\\)', 1) AS movie_year,
+                  {_NAME_KEY} AS name_key
+           FROM movie_list),
+v AS (SELECT * FROM k WHERE movie_year <> '' AND name_key <> ''),
+g AS (SELECT movie_year, name_key, count(DISTINCT movie_id) AS ids FROM v
+      GROUP BY 1, 2 HAVING count(DISTINCT movie_id) > 1)
+SELECT v.movie_year, v.name_key, v.movie_id, v.title, g.ids
+FROM v JOIN g ON v.movie_year = g.movie_year AND v.name_key = g.name_key"""

@@ -131,6 +131,11 @@ def cohort_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.cohort_year_summary(_cohort(spark, tables_dir), _bridge(spark, tables_dir))
 
 
+def cohort_genre_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre: the change in share from the cohort to each mean threshold, with ranks."""
+    return G.genre_share_shift(_cohort(spark, tables_dir), _bridge(spark, tables_dir))
+
+
 # --- The same results in SQL, over the raw tables as views -----------------
 
 # Per-title parts: matched rows, exact sum of rating tenths, non-null ratings.
@@ -256,3 +261,10 @@ SELECT genre, all_count, n30, n35, n40,
        n35 / NULLIF(CAST(sum(n35) OVER () AS DOUBLE), 0) AS share_35,
        n40 / NULLIF(CAST(sum(n40) OVER () AS DOUBLE), 0) AS share_40
 FROM g"""
+
+COHORT_GENRE_SHARE_SHIFT_SQL = f"""
+SELECT genre, all_count, share_all, rank() OVER (ORDER BY all_count DESC) AS rank_all,
+       n30, share_30, share_30 - share_all AS shift_30, rank() OVER (ORDER BY n30 DESC) AS rank_30,
+       n35, share_35, share_35 - share_all AS shift_35, rank() OVER (ORDER BY n35 DESC) AS rank_35,
+       n40, share_40, share_40 - share_all AS shift_40, rank() OVER (ORDER BY n40 DESC) AS rank_40
+FROM ({GENRE_THRESHOLD_SHARES_SQL}) s"""
