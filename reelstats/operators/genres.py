@@ -87,7 +87,7 @@ def genre_threshold_shares(cohort: DataFrame, bridge: DataFrame,
     """Each named genre's count and share in the cohort and above each threshold.
 
     All four counts come from one aggregation of the joined rows; each share
-    divides by that report's total over named genres, taken as a scalar
+    divides by that report's total over named genres, taken from one scalar
     subquery rather than a single-partition window.
     """
     joined = cohort_genre_rows(cohort, bridge).where(F.col("genre").isNotNull())
@@ -95,10 +95,11 @@ def genre_threshold_shares(cohort: DataFrame, bridge: DataFrame,
     counts = joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("all_count"),
         *[F.count(F.when(_round_at_least(t), F.lit(1))).alias(n) for t, n in zip(thresholds, names)])
-    totals = counts.agg(*[F.sum(c).alias(c) for c in ["all_count"] + names])
+    # One scalar subquery yields all four totals, so the cohort is planned once for them.
+    totals = counts.agg(F.struct(*[F.sum(c).alias(c) for c in ["all_count"] + names])).scalar()
     shares = []
     for c, share in zip(["all_count"] + names, ["share_all", "share_30", "share_35", "share_40"]):
-        total = totals.select(F.col(c)).scalar()
+        total = totals.getField(c)
         shares.append(F.try_divide(F.col(c).cast("double"),
                                    F.nullif(total, F.lit(0)).cast("double")).alias(share))
     return counts.select("genre", "all_count", *names, *shares)
@@ -115,9 +116,15 @@ def genre_share_shift(cohort: DataFrame, bridge: DataFrame,
     histograms of the counts rather than single-partition windows.
     """
     shares = genre_threshold_shares(cohort, bridge, thresholds)
-    for count_col, rank_col in [("all_count", "rank_all"), ("n30", "rank_30"),
-                                ("n35", "rank_35"), ("n40", "rank_40")]:
-        shares = rank_by_count(shares, count_col, rank_col=rank_col)
+    counts = ["all_count", "n30", "n35", "n40"]
+    # All four ranks in one pass: one row per (genre, count column), ranked
+    # within the column, then turned back into one column per rank.
+    long = shares.unpivot("genre", counts, "which", "value")
+    ranked = rank_by_count(long, "value", ["which"], rank_col="rank")
+    wide = ranked.groupBy("genre").pivot("which", counts).agg(F.max("rank"))
+    wide = wide.select("genre", *[F.col(c).alias(r) for c, r in
+                                  zip(counts, ["rank_all", "rank_30", "rank_35", "rank_40"])])
+    shares = shares.join(wide, "genre")
     columns = ["genre", "all_count", "share_all", "rank_all"]
     for suffix in ["30", "35", "40"]:
         shift = (F.col(f"share_{suffix}") - F.col("share_all")).alias(f"shift_{suffix}")
