@@ -9,7 +9,7 @@ spreads a heavy user or movie over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.stats import mean_from_sum, tenths
@@ -70,3 +70,26 @@ def membership_stats(ratings: DataFrame, membership: DataFrame, keys: list[str])
         F.sum("rows").alias("ratings"),
         F.count_distinct("movie_id").alias("movies"),
         mean_from_sum(F.sum("rating_tenths"), F.sum("rated")).alias("mean_rating"))
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Raters grouped by the UTC year of their first rating, followed year by year.
+
+    Per (``first_year``, ``active_year``): ``raters`` of that first year who
+    rated in ``active_year``, and ``retained_share``, their share of the
+    first year's raters. Rows without a rater or a submit time are not
+    activity. Ratings reduce to one row per (rater, year) map-side, so the
+    heaviest rater costs a few dozen rows; the first year is a window over a
+    rater's year rows and the cohort size a window over the year-by-year
+    counts, neither of which sees the rating rows.
+    """
+    years = (ratings.where(F.col("user_id").isNotNull())
+             .select("user_id", F.year(epoch_text_to_utc("submit_time_epoch")).alias("active_year"))
+             .where(F.col("active_year").isNotNull())
+             .distinct())
+    firsts = years.withColumn("first_year", F.min("active_year").over(Window.partitionBy("user_id")))
+    counts = firsts.groupBy("first_year", "active_year").agg(F.count(F.lit(1)).alias("raters"))
+    cohort = F.max(F.when(F.col("active_year") == F.col("first_year"), F.col("raters"))).over(
+        Window.partitionBy("first_year"))
+    return counts.select("first_year", "active_year", "raters",
+                         (F.col("raters") / cohort).cast("double").alias("retained_share"))

@@ -32,6 +32,11 @@ def ratings_by_submit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.ratings_by_submit_year(_t(spark, tables_dir, "ratings"))
 
 
+def rater_retention_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raters by first rating year, and how many of them rate in each later year."""
+    return A.rater_retention(_t(spark, tables_dir, "ratings"))
+
+
 def rating_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share per rating value."""
     return A.rating_value_histogram(_t(spark, tables_dir, "ratings"))
@@ -161,6 +166,15 @@ SELECT CAST(year({_EPOCH_TS}) AS INTEGER) AS submit_year, count(*) AS ratings,
        count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies, {_MEAN} AS mean_rating
 FROM ratings GROUP BY 1"""
 
+RATER_RETENTION_BY_YEAR_SQL = f"""
+WITH y AS (SELECT DISTINCT user_id, CAST(year({_EPOCH_TS}) AS INTEGER) AS active_year
+           FROM ratings WHERE user_id IS NOT NULL AND submit_time_epoch IS NOT NULL),
+f AS (SELECT user_id, min(active_year) AS first_year FROM y GROUP BY user_id),
+c AS (SELECT f.first_year, y.active_year, count(*) AS raters
+      FROM y JOIN f ON y.user_id = f.user_id GROUP BY 1, 2)
+SELECT c.first_year, c.active_year, c.raters, c.raters / CAST(s.raters AS DOUBLE) AS retained_share
+FROM c JOIN c s ON s.first_year = c.first_year AND s.active_year = s.first_year"""
+
 RATING_VALUE_HISTOGRAM_SQL = """
 SELECT rating, count(*) AS count, count(*) / CAST((SELECT count(*) FROM ratings) AS DOUBLE) AS share
 FROM ratings GROUP BY rating"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import title_name_key
 from reelstats.operators import quality as Q
+from reelstats.operators.activity import rater_retention
 from reelstats.operators import tags as TG
 from reelstats.operators.ranking import rank_by_count
 from reelstats.sources.schemas import MOVIE_LIST
@@ -90,3 +91,24 @@ def test_tag_trend_by_year(spark):
         (2001, "twist", 1, 1, 1, 1),
         (None, "funny", 1, 1, 1, 1),
     }
+
+
+def test_rater_retention(spark):
+    # Made-up ratings. Epochs: 2000-01-01, 2001-06-01, 2002-03-01.
+    y2000, y2001, y2002 = "946684800", "991353600", "1014940800"
+    heavy = [(1, m, "4.0", y2000) for m in range(50)]
+    rows = heavy + [
+        (1, 1, "3.0", y2002),
+        (2, 1, "4.0", y2000), (2, 2, None, y2001),
+        (3, 1, "5.0", y2001), (3, 1, "5.0", y2001),
+        (4, 1, "2.0", None),
+        (None, 1, "2.0", y2000),
+    ]
+    ratings = spark.createDataFrame(
+        rows, "user_id long, movie_id long, rating string, submit_time_epoch string")
+    got = {(r.first_year, r.active_year, r.raters, r.retained_share)
+           for r in rater_retention(ratings).collect()}
+    assert got == {
+        (2000, 2000, 2, 1.0), (2000, 2001, 1, 0.5), (2000, 2002, 1, 0.5),
+        (2001, 2001, 1, 1.0),
+    }
