@@ -57,14 +57,17 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                     mean_from_sum("_tenths", "_rated").alias("mean_rating")))
 
 
-def membership_stats(ratings: DataFrame, membership: DataFrame, keys: list[str]) -> DataFrame:
+def membership_stats(ratings: DataFrame, membership: DataFrame, keys: list[str],
+                     rating_keys: list[str] | None = None) -> DataFrame:
     """Rating volume per group of a movie-to-group ``membership`` (distinct rows).
 
-    Each rating joins every group of its movie. Columns: ``keys``,
-    ``ratings`` (joined rating rows), ``movies`` (distinct rated movies) and
+    Each rating joins every group of its movie. ``rating_keys`` are columns
+    of the ratings (such as a submit year) kept through the per-movie
+    reduction so ``keys`` can use them. Columns: ``keys``, ``ratings``
+    (joined rating rows), ``movies`` (distinct rated movies) and
     ``mean_rating`` (exact mean of non-null joined ratings).
     """
-    parts = movie_rating_parts(ratings)
+    parts = movie_rating_parts(ratings, rating_keys or [])
     joined = parts.join(membership, "movie_id")
     return joined.groupBy(*keys).agg(
         F.sum("rows").alias("ratings"),

@@ -21,9 +21,9 @@ DEFAULT_FRACTION = 0.9
 QUARTILE_FRACTIONS = (0.25, 0.5, 0.75)
 
 
-def movie_rating_parts(ratings: DataFrame) -> DataFrame:
-    """Per ``movie_id``: rows, sum of rating tenths and number of non-null ratings."""
-    return ratings.groupBy("movie_id").agg(
+def movie_rating_parts(ratings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``movie_id`` (and ``keys``): rows, sum of rating tenths and number of non-null ratings."""
+    return ratings.groupBy("movie_id", *keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(tenths("rating")).alias("rating_tenths"),
         F.count("rating").alias("rated"))

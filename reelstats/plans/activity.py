@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.time import epoch_text_to_utc
 from reelstats.operators import activity as A
 from reelstats.operators import genome as GN
 from reelstats.operators import prepare as P
@@ -64,6 +65,17 @@ def genre_year_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "movie_year", "genre", "ratings", "movies", "mean_rating")
 
 
+def genre_mean_by_submit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating volume and mean per genre and UTC submit year over all rated movies."""
+    rows = P.drop_placeholder_genres(P.explode_genres(_t(spark, tables_dir, "movie_list")))
+    membership = rows.where(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
+    timed = _t(spark, tables_dir, "ratings").withColumn(
+        "submit_year", F.year(epoch_text_to_utc("submit_time_epoch")))
+    return A.membership_stats(timed, membership, ["genre", "submit_year"],
+                              rating_keys=["submit_year"]).select(
+        "genre", "submit_year", "ratings", "movies", "mean_rating")
+
+
 def orphan_ratings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings of ids missing from the catalogue, per id."""
     return Q.orphan_ratings(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movie_list"))
@@ -206,6 +218,14 @@ FROM ratings r JOIN (SELECT DISTINCT movie_id, genre, movie_year FROM ({_GENRE_R
                      WHERE genre IS NOT NULL AND movie_year IS NOT NULL) g ON r.movie_id = g.movie_id
 GROUP BY g.movie_year, g.genre"""
 
+GENRE_MEAN_BY_SUBMIT_YEAR_SQL = f"""
+SELECT g.genre, CAST(year({_EPOCH_TS}) AS INTEGER) AS submit_year, count(*) AS ratings,
+       count(DISTINCT r.movie_id) AS movies,
+       CAST(sum(r.rating) AS DOUBLE) / NULLIF(count(r.rating), 0) AS mean_rating
+FROM ratings r JOIN (SELECT DISTINCT movie_id, genre FROM ({_GENRE_ROWS}) x
+                     WHERE genre IS NOT NULL) g ON r.movie_id = g.movie_id
+GROUP BY 1, 2"""
+
 ORPHAN_RATINGS_AUDIT_SQL = """
 SELECT movie_id, count(*) AS ratings, count(DISTINCT user_id) AS users
 FROM ratings WHERE movie_id NOT IN (SELECT movie_id FROM movie_list) GROUP BY movie_id"""
