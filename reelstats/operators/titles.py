@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.stats import mean_from_sum, round2_from_sum, tenths
+from reelstats.functions.time import epoch_text_to_utc
 
 DEFAULT_FRACTION = 0.9
 QUARTILE_FRACTIONS = (0.25, 0.5, 0.75)
@@ -131,3 +132,22 @@ def overall_mean_rating(ratings: DataFrame, cutoff: DataFrame) -> DataFrame:
                          F.count("rating").alias("rated"))
     return (totals.where(F.col("rows") >= cutoff.select("top10_percent").scalar())
             .select(round2_from_sum("rating_tenths", "rated").alias("avg_top10perc_rating")))
+
+
+def title_year_drift(ratings: DataFrame, movies: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per cohort title and UTC submit year (NULL for a NULL time): rating rows,
+    the exact mean of that year's ratings, the title's all-time mean and
+    ``drift``, the year's mean minus the all-time mean.
+
+    Ratings reduce per (movie, year) before the catalogue join, and ids
+    sharing a title pool as in :func:`title_stats`.
+    """
+    timed = ratings.withColumn("submit_year", F.year(epoch_text_to_utc("submit_time_epoch")))
+    parts = movie_rating_parts(timed, ["submit_year"]).join(movies.select("movie_id", "title"), "movie_id")
+    per_year = parts.groupBy("title", "submit_year").agg(
+        F.sum("rows").alias("ratings"), F.sum("rating_tenths").alias("_tenths"),
+        F.sum("rated").alias("_rated"))
+    year_mean = mean_from_sum("_tenths", "_rated")
+    return (per_year.join(cohort.select("title", F.col("avg").alias("all_time_mean")), "title")
+            .select("title", "submit_year", "ratings", year_mean.alias("mean_rating"), "all_time_mean",
+                    (year_mean - F.col("all_time_mean")).alias("drift")))

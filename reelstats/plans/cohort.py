@@ -136,6 +136,14 @@ def cohort_genre_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.genre_share_shift(_cohort(spark, tables_dir), _bridge(spark, tables_dir))
 
 
+def movie_rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort title: its mean rating in each submit year against its all-time mean."""
+    ratings = read_table(spark, tables_dir, "ratings")
+    movies = read_table(spark, tables_dir, "movie_list")
+    stats = T.title_stats(ratings, movies)
+    return T.title_year_drift(ratings, movies, T.popular_cohort(stats, T.popularity_cutoff(stats)))
+
+
 # --- The same results in SQL, over the raw tables as views -----------------
 
 # Per-title parts: matched rows, exact sum of rating tenths, non-null ratings.
@@ -268,3 +276,14 @@ SELECT genre, all_count, share_all, rank() OVER (ORDER BY all_count DESC) AS ran
        n35, share_35, share_35 - share_all AS shift_35, rank() OVER (ORDER BY n35 DESC) AS rank_35,
        n40, share_40, share_40 - share_all AS shift_40, rank() OVER (ORDER BY n40 DESC) AS rank_40
 FROM ({GENRE_THRESHOLD_SHARES_SQL}) s"""
+
+MOVIE_RATING_DRIFT_BY_YEAR_SQL = f"""
+WITH y AS (SELECT m.title,
+                  CAST(year(make_timestamp(CAST(r.submit_time_epoch AS BIGINT) * 1000000)) AS INTEGER)
+                    AS submit_year,
+                  count(*) AS ratings,
+                  CAST(sum(r.rating) AS DOUBLE) / NULLIF(count(r.rating), 0) AS mean_rating
+           FROM ratings r JOIN movie_list m ON r.movie_id = m.movie_id GROUP BY 1, 2)
+SELECT y.title, y.submit_year, y.ratings, y.mean_rating, c.avg AS all_time_mean,
+       y.mean_rating - c.avg AS drift
+FROM y JOIN ({COHORT_SQL}) c ON y.title = c.title"""

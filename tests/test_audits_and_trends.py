@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from reelstats.functions.text import title_name_key
 from reelstats.operators import quality as Q
 from reelstats.operators.activity import rater_retention
 from reelstats.operators import tags as TG
+from reelstats.operators import titles as T
 from reelstats.operators.ranking import rank_by_count
-from reelstats.sources.schemas import MOVIE_LIST
+from reelstats.sources.schemas import MOVIE_LIST, RATINGS
 
 # Made-up catalogue rows: pairs that differ only in form, near misses and odd rows.
 TITLES = [
@@ -112,3 +114,24 @@ def test_rater_retention(spark):
         (2000, 2000, 2, 1.0), (2000, 2001, 1, 0.5), (2000, 2002, 1, 0.5),
         (2001, 2001, 1, 1.0),
     }
+
+
+def test_title_year_drift(spark):
+    # Made-up catalogue: ids 1 and 2 share a title and pool; id 3 stays below the cutoff.
+    movies = spark.createDataFrame(
+        [(1, "Twin (1994)", "Drama"), (2, "Twin (1994)", "Drama"), (3, "Lone (1994)", "War")],
+        MOVIE_LIST)
+    y2000, y2001 = "946684800", "991353600"
+    rows = [(10, 1, Decimal("4.0"), y2000), (11, 2, Decimal("2.0"), y2000),
+            (12, 1, Decimal("5.0"), y2001), (13, 2, None, y2001),
+            (14, 1, Decimal("3.0"), None), (15, 3, Decimal("1.0"), y2000)]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    stats = T.title_stats(ratings, movies)
+    cohort = T.popular_cohort(stats, T.popularity_cutoff(stats))
+    got = {(r.title, r.submit_year, r.ratings, r.mean_rating, r.all_time_mean, r.drift)
+           for r in T.title_year_drift(ratings, movies, cohort).collect()}
+    assert got == {
+        ("Twin (1994)", 2000, 2, 3.0, 3.5, -0.5),
+        ("Twin (1994)", 2001, 2, 5.0, 3.5, 1.5),
+        ("Twin (1994)", None, 1, 3.0, 3.5, -0.5),
+    }
