@@ -1,4 +1,4 @@
-"""Hand-built cases for the duplicate-title audit, tag trends and count ranks."""
+"""Hand-built cases for the duplicate-title audit, tag trends, count ranks, rater retention and rating drift."""
 
 from __future__ import annotations
 
