@@ -1,4 +1,4 @@
-"""Hand-built cases for the duplicate-title audit, tag trends, count ranks, rater retention and rating drift."""
+"""Hand-built cases: duplicate titles, tag trends, count ranks, retention and drift."""
 
 from __future__ import annotations
 
