@@ -125,6 +125,12 @@ def user_tag_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TG.tag_trend_by_year(_t(spark, tables_dir, "tags"))
 
 
+def tag_coverage_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release year: the share of rated movies with a user tag and tags per tagged movie."""
+    return TG.tag_coverage_by_year(_t(spark, tables_dir, "movie_list"), _t(spark, tables_dir, "ratings"),
+                                   _t(spark, tables_dir, "tags"))
+
+
 def approx_top_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised tags used on at least 1% of tag rows."""
     return TG.heavy_hitter_tags(_t(spark, tables_dir, "tags"), 0.01)
@@ -270,6 +276,18 @@ FROM (SELECT CAST(year({_EPOCH_TS}) AS INTEGER) AS submit_year, {_NORM.format(c=
       FROM tags WHERE tag IS NOT NULL GROUP BY 1, 2) t
 WHERE tag <> ''"""
 
+TAG_COVERAGE_BY_RELEASE_YEAR_SQL = f"""
+WITH y AS (SELECT DISTINCT movie_id, regexp_extract(title, '\\(([0-9]{{4}})\\)', 1) AS movie_year
+           FROM movie_list),
+r AS (SELECT DISTINCT movie_id FROM ratings),
+n AS (SELECT movie_id, {_NORM.format(c='tag')} AS tag FROM tags WHERE tag IS NOT NULL),
+t AS (SELECT movie_id, count(DISTINCT tag) AS tags FROM n WHERE tag <> '' GROUP BY movie_id)
+SELECT y.movie_year, count(*) AS rated_movies, count(t.tags) AS tagged_movies,
+       count(t.tags) / CAST(count(*) AS DOUBLE) AS tagged_share, CAST(avg(t.tags) AS DOUBLE) AS mean_tags
+FROM y JOIN r ON y.movie_id = r.movie_id LEFT JOIN t ON y.movie_id = t.movie_id
+WHERE y.movie_year <> ''
+GROUP BY y.movie_year"""
+
 APPROX_TOP_USER_TAGS_SQL = f"""
 WITH t AS (SELECT {_NORM.format(c='tag')} AS tag FROM tags WHERE tag IS NOT NULL),
 n AS (SELECT * FROM t WHERE tag <> '')

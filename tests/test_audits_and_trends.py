@@ -1,4 +1,4 @@
-"""Hand-built cases: duplicate titles, tag trends, count ranks, retention and drift."""
+"""Hand-built cases: duplicate titles, tag trends and coverage, count ranks, retention, drift."""
 
 from __future__ import annotations
 
@@ -135,3 +135,19 @@ def test_title_year_drift(spark):
         ("Twin (1994)", 2001, 2, 5.0, 3.5, 1.5),
         ("Twin (1994)", None, 1, 3.0, 3.5, -0.5),
     }
+
+
+def test_tag_coverage_by_year(spark):
+    # Made-up catalogue: 3 is never rated, 4 has no year; tags vary in case and blanks.
+    movies = spark.createDataFrame(
+        [(1, "One (1999)", "Drama"), (2, "Two (1999)", "Drama"), (3, "Three (1999)", "Drama"),
+         (4, "Four", "Drama"), (5, "Five (2005)", "War")], MOVIE_LIST)
+    ratings = spark.createDataFrame(
+        [(10, m, Decimal("3.0"), "946684800") for m in (1, 1, 2, 4, 5)], RATINGS)
+    tags = spark.createDataFrame(
+        [(10, 1, "Dark", "1"), (11, 1, " dark ", "1"), (12, 1, "slow", "1"),
+         (10, 3, "odd", "1"), (10, 4, "none", "1"), (10, 5, "", "1"), (10, 5, None, "1")],
+        "user_id long, movie_id long, tag string, submit_time_epoch string")
+    got = {(r.movie_year, r.rated_movies, r.tagged_movies, r.tagged_share, r.mean_tags)
+           for r in TG.tag_coverage_by_year(movies, ratings, tags).collect()}
+    assert got == {("1999", 2, 1, 0.5, 2.0), ("2005", 1, 0, 0.0, None)}
