@@ -153,6 +153,12 @@ def movie_top_genome_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GN.movie_top_tags(labeled_tag_scores(spark, tables_dir), 3)
 
 
+def genome_tag_relevance_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean genome relevance per vocabulary tag and release year of the genomed movies."""
+    return GN.tag_relevance_by_year(_t(spark, tables_dir, "genome_scores"),
+                                    _t(spark, tables_dir, "genome_tags"), _t(spark, tables_dir, "movie_list"))
+
+
 def tag_relevance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary tag: movies scored, mean and max relevance, strong movies."""
     return GN.tag_relevance_stats(_t(spark, tables_dir, "genome_scores"),
@@ -315,6 +321,15 @@ SELECT * FROM (
   FROM ({LABELED_TAG_SCORES_SQL}) l) r
 WHERE tag_rank <= 3"""
 
+GENOME_TAG_RELEVANCE_BY_RELEASE_YEAR_SQL = """
+WITH s AS (SELECT movie_id, tag_id, max(relevance) AS relevance FROM genome_scores GROUP BY 1, 2),
+y AS (SELECT DISTINCT movie_id, regexp_extract(title, '\\(([0-9]{4})\\)', 1) AS movie_year FROM movie_list),
+g AS (SELECT s.tag_id, y.movie_year, count(DISTINCT s.movie_id) AS movies,
+             CAST(sum(s.relevance) AS DOUBLE) / count(s.relevance) AS mean_relevance
+      FROM s JOIN y ON s.movie_id = y.movie_id WHERE y.movie_year <> '' GROUP BY 1, 2)
+SELECT g.tag_id, t.tag, g.movie_year, g.movies, g.mean_relevance
+FROM g JOIN genome_tags t ON g.tag_id = t.tag_id"""
+
 TAG_RELEVANCE_STATS_SQL = """
 SELECT t.tag_id, t.tag, count(DISTINCT s.movie_id) AS movies,
        CAST(avg(CAST(s.relevance AS DOUBLE)) AS DOUBLE) AS mean_relevance, max(s.relevance) AS max_relevance,
