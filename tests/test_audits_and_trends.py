@@ -1,4 +1,5 @@
-"""Hand-built cases: duplicate titles, tag trends and coverage, count ranks, retention, drift."""
+"""Hand-built cases: duplicate titles, tag trends and coverage, count ranks, retention, drift
+and genome relevance by year."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import title_name_key
+from reelstats.operators import genome as GN
 from reelstats.operators import quality as Q
 from reelstats.operators.activity import rater_retention
 from reelstats.operators import tags as TG
@@ -151,3 +153,16 @@ def test_tag_coverage_by_year(spark):
     got = {(r.movie_year, r.rated_movies, r.tagged_movies, r.tagged_share, r.mean_tags)
            for r in TG.tag_coverage_by_year(movies, ratings, tags).collect()}
     assert got == {("1999", 2, 1, 0.5, 2.0), ("2005", 1, 0, 0.0, None)}
+
+
+def test_tag_relevance_by_year(spark):
+    # Made-up genome: movie 1's score row is repeated, movie 3 has no release year.
+    movies = spark.createDataFrame(
+        [(1, "One (1999)", "Drama"), (2, "Two (1999)", "Drama"), (3, "Three", "Drama")], MOVIE_LIST)
+    vocabulary = spark.createDataFrame([(7, "gritty heist")], "tag_id long, tag string")
+    scores = spark.createDataFrame(
+        [(1, 7, Decimal("0.20000")), (1, 7, Decimal("0.20000")), (2, 7, Decimal("0.60000")),
+         (3, 7, Decimal("0.90000"))], "movie_id long, tag_id long, relevance decimal(6,5)")
+    got = [(r.tag_id, r.tag, r.movie_year, r.movies, round(r.mean_relevance, 9))
+           for r in GN.tag_relevance_by_year(scores, vocabulary, movies).collect()]
+    assert got == [(7, "gritty heist", "1999", 2, 0.4)]
