@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from reelstats.functions.text import title_name_key
 from reelstats.operators import genome as GN
 from reelstats.operators import quality as Q
@@ -16,6 +17,7 @@ from reelstats.operators.activity import rater_retention
 from reelstats.operators import tags as TG
 from reelstats.operators import titles as T
 from reelstats.operators.ranking import rank_by_count
+from reelstats.plans import cohort
 from reelstats.sources.schemas import MOVIE_LIST, RATINGS
 
 # Made-up catalogue rows: pairs that differ only in form, near misses and odd rows.
@@ -166,3 +168,21 @@ def test_tag_relevance_by_year(spark):
     got = [(r.tag_id, r.tag, r.movie_year, r.movies, round(r.mean_relevance, 9))
            for r in GN.tag_relevance_by_year(scores, vocabulary, movies).collect()]
     assert got == [(7, "gritty heist", "1999", 2, 0.4)]
+
+
+def test_share_shift_matches_brute_force(spark):
+    got = cohort.cohort_genre_share_shift(spark, data_dir("sf0.001"))
+    shares = cohort.genre_threshold_shares(spark, data_dir("sf0.001"))
+    for count_col, rank_col in [("all_count", "rank_all"), ("n30", "rank_30"),
+                                ("n35", "rank_35"), ("n40", "rank_40")]:
+        shares = shares.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(count_col).desc())))
+    want = {(r.genre, r.rank_all, r.rank_30, r.rank_35, r.rank_40) for r in shares.collect()}
+    rows = got.collect()
+    assert {(r.genre, r.rank_all, r.rank_30, r.rank_35, r.rank_40) for r in rows} == want
+    for r in rows:
+        for suffix in ["30", "35", "40"]:
+            share = r[f"share_{suffix}"]
+            shift = r[f"shift_{suffix}"]
+            assert (shift is None) == (share is None)
+            if share is not None:
+                assert abs(shift - (share - r.share_all)) < 1e-12
