@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. The UTC zone makes epoch conversions and day or
@@ -80,40 +81,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelstats/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
-
-    Jobs with a Pandas stage run library code inside executors. Nothing is
-    done when the package was shipped at submit time (``--py-files`` or
-    ``spark.submit.pyFiles``). Otherwise a zip of it is written to the shared
-    work folder and added with ``addPyFile``; that needs the folder mounted
-    as a file path on the driver, so with an ``hdfs://``-style folder the
-    package must be shipped at submit time instead.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    if "reelstats" in (sc.getConf().get("spark.submit.pyFiles") or ""):
-        _SHIPPED.add(sc.applicationId)
-        return
-    import os
-    import shutil
+    """Let Python workers run this package's functions without installing it.
 
+    Jobs with a Pandas or Arrow stage run library code inside executors.
+    Registered once, the package's functions travel inside each task by
+    value, so no archive has to be written to a folder or added at submit time.
+    """
     import reelstats
 
-    target = work_dir(spark, "pyfiles")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    elif "://" in target:
-        raise RuntimeError(
-            "ship the reelstats package with --py-files; the shared folder "
-            f"{checkpoint_root(spark)} is not a path the driver can write a zip to")
-    package_dir = os.path.dirname(os.path.abspath(reelstats.__file__))
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "reelstats"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="reelstats")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    cloudpickle.register_pickle_by_value(reelstats)
