@@ -1,10 +1,11 @@
 """Helpers shared by the text operators: row-aligned Python steps, stored
-intermediate tables and bounded samples of labelled rows."""
+intermediate tables, bounded samples of labelled rows and logistic fits."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,46 +43,78 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
-              make: Callable[[], Callable[[list], list]]) -> DataFrame:
+              make: Callable[[], Callable[[list], list]], keep_text: bool = True) -> DataFrame:
     """Run a Python function over the ``text`` column, keeping rows aligned.
 
     ``make`` is called once per task and returns a function from a list of
-    texts (``None`` for null) to one list of values per field. The result has
-    the input row as the struct column ``row`` beside the new fields, so no
-    column of the input can clash with them.
+    texts (UTF-8 bytes, ``None`` for null) to one list of values per field. The
+    result has the input row as the struct column ``row`` beside the new
+    fields, so no column of the input can clash with them. With
+    ``keep_text=False`` the struct leaves the text out, which spares moving it
+    back from Python.
     """
     ship_package(rows.sparkSession)
-    schema = T.StructType([T.StructField("row", rows.schema, False), *fields])
+    kept = [c for c in rows.columns if keep_text or c != text]
+    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+                         F.col(text).cast("binary").alias("text"))
+    schema = T.StructType([T.StructField("row", packed.schema["row"].dataType, False), *fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
-                row = batch.column(0).slice(start, SLICE_ROWS)
-                found = apply(row.flatten()[row.type.get_field_index(text)].to_pylist())
+                part = batch.slice(start, SLICE_ROWS)
+                found = apply(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [row, *(pa.array(v, arrow.field(i + 1).type) for i, v in enumerate(found))],
+                    [part.column(0), *(pa.array(v, arrow.field(i + 1).type) for i, v in enumerate(found))],
                     names=arrow.names)
 
-    return rows.select(F.struct("*").alias("row")).mapInArrow(run, schema)
+    return packed.mapInArrow(run, schema)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
-                    per_class: int) -> DataFrame:
-    """Up to ``per_class`` documents of each 0/1 value of ``label``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int,
+                    text: str = "text") -> DataFrame:
+    """About ``per_class`` documents of each label, all of them where a label
+    has fewer.
 
-    The documents are those whose ids have the smallest hashes, so the sample
-    is the same on every run. Only the sampled ids are joined with the
-    documents; their number bounds the broadcast. Columns: those of
-    ``documents`` and the integer ``label``.
+    ``labels`` has the columns ``doc_id`` and ``label``; null labels are left
+    out. A document is drawn if the hash of its id is low enough for its
+    label's share, so the sample is the same on every run and no rows are
+    sorted. Only the drawn ids, about ``per_class`` a label, are broadcast.
+    Columns: ``doc_id``, ``text`` and ``label``.
     """
-    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
-    picked = None
-    for value in (0, 1):
-        part = (known.where(F.col("label") == value).distinct()
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
-        picked = part if picked is None else picked.unionByName(part)
-    picked = picked.select(F.col("doc_id").alias("sampled_id"), "label")
-    return (documents.join(F.broadcast(picked), F.col("doc_id") == F.col("sampled_id"))
-            .drop("sampled_id"))
+    known = labels.select("doc_id", "label").dropna().distinct()
+    shares = known.groupBy("label").agg((per_class / F.count(F.lit(1))).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    drawn = known.join(F.broadcast(shares), "label").where(place < F.col("share")).select("doc_id", "label")
+    return documents.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
+
+
+def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3,
+                 steps: int = 300) -> np.ndarray:
+    """Weights of an L2-penalised logistic regression, the intercept last.
+
+    Accelerated gradient descent; ``features`` should be of similar scale.
+    """
+    x = np.column_stack([features, np.ones(len(features))]).astype(np.float64)
+    pull = np.full(x.shape[1], penalty)
+    pull[-1] = 0
+    # the largest eigenvalue of the Gram matrix bounds the curvature
+    probe = np.ones(x.shape[1])
+    for _ in range(20):
+        probe = x.T @ (x @ probe)
+        size = np.linalg.norm(probe)
+        probe /= size
+    rate = 1 / (size / len(x) / 4 + penalty)
+    weights = ahead = np.zeros(x.shape[1])
+    for step in range(steps):
+        slope = x.T @ (sigmoid(x @ ahead) - labels) / len(x) + pull * ahead
+        moved = ahead - rate * slope
+        ahead = moved + step / (step + 3) * (moved - weights)
+        weights = moved
+    return weights
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -60, 60)))

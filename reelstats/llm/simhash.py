@@ -34,13 +34,13 @@ SAMPLE_PER_SHARD = 256
 BLOCK_PAIRS = 1 << 20
 
 
-def fingerprint(text: str | None, words: int, sum_block: int = 65_536) -> int:
-    """64-bit SimHash of a text's word shingles, repeats included.
+def fingerprint(text: bytes | None, words: int, sum_block: int = 65_536) -> int:
+    """64-bit SimHash of a UTF-8 text's word shingles, repeats included.
 
     A-Z are lower-cased and words end at ASCII white space. Texts with fewer
     words than a shingle are one shingle; texts without words give zero.
     """
-    parts = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    parts = (text or b"").lower().split()
     if not parts:
         return 0
     joined = b" ".join(parts)
@@ -57,7 +57,7 @@ def fingerprint(text: str | None, words: int, sum_block: int = 65_536) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(documents: DataFrame, text: str, words: int) -> DataFrame:
+def with_fingerprints(documents: DataFrame, text: str, words: int, keep_text: bool = True) -> DataFrame:
     """Each row as the struct ``row`` with its ``fingerprint`` as signed 64 bits."""
     def make():
         def apply(texts: list) -> list:
@@ -65,7 +65,7 @@ def with_fingerprints(documents: DataFrame, text: str, words: int) -> DataFrame:
             return [found.view(np.int64)]
         return apply
 
-    return map_texts(documents, text, [T.StructField("fingerprint", T.LongType())], make)
+    return map_texts(documents, text, [T.StructField("fingerprint", T.LongType())], make, keep_text)
 
 
 def distance(values: np.ndarray, point: int) -> np.ndarray:
@@ -248,7 +248,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
     Repeated rows appear as often as in the input; null ids take part in the
     links and are never a ``component_id`` unless the group has no other id.
     """
-    prints = stored(with_fingerprints(documents.select("doc_id", text), text, words)
+    prints = stored(with_fingerprints(documents.select("doc_id", text), text, words, keep_text=False)
                     .select("row.doc_id", "fingerprint"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = smallest_reachable(fingerprint_links(distinct, radius))
