@@ -43,7 +43,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
-              make: Callable[[], Callable[[list], list]], keep_text: bool = True) -> DataFrame:
+              make: Callable[[], Callable[[list], list]], keep_text: bool = True,
+              slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Run a Python function over the ``text`` column, keeping rows aligned.
 
     ``make`` is called once per task and returns a function from a list of
@@ -51,7 +52,7 @@ def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
     result has the input row as the struct column ``row`` beside the new
     fields, so no column of the input can clash with them. With
     ``keep_text=False`` the struct leaves the text out, which spares moving it
-    back from Python.
+    back from Python. The function gets ``slice_rows`` texts at most at once.
     """
     ship_package(rows.sparkSession)
     kept = [c for c in rows.columns if keep_text or c != text]
@@ -63,8 +64,8 @@ def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for start in range(0, batch.num_rows, slice_rows):
+                part = batch.slice(start, slice_rows)
                 found = apply(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(v, arrow.field(i + 1).type) for i, v in enumerate(found))],
