@@ -44,8 +44,3 @@ def round2_from_sum(total: Column | str, n: Column | str, scale: int = 10) -> Co
     total, n = _col(total), _col(n)
     exact = F.try_divide(total.cast("decimal(20,0)"), (n * scale).cast("decimal(20,0)"))
     return F.round(exact, 2).cast(ROUND2_TYPE)
-
-
-def decimal_mean(total: Column | str, n: Column | str) -> Column:
-    """DOUBLE mean of a decimal sum over a count; NULL when the count is 0."""
-    return F.try_divide(_col(total), _col(n)).cast("double")

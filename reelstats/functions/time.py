@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 _EPOCH_START = "1970-01-01 00:00:00"
 
 
@@ -41,6 +41,6 @@ def epoch_text_to_utc(text: Column | str) -> Column:
 
 
 def epoch_is_integer(text: Column | str) -> Column:
-    """True when the text is an optional minus sign and digits that fit BIGINT."""
+    """True when the text is an optional minus sign followed by digits only."""
     text = F.col(text) if isinstance(text, str) else text
-    return text.rlike(_INTEGER_TEXT) & text.try_cast("bigint").isNotNull()
+    return text.rlike(_INTEGER_TEXT)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.stats import mean_from_sum
 from reelstats.operators.ranking import rank_by_count, rank_within, top_k_within
 
 REPORT_THRESHOLDS = (4.0, 3.5, 3.0)
@@ -78,7 +79,7 @@ def cohort_year_summary(cohort: DataFrame, bridge: DataFrame) -> DataFrame:
                 .select("movie_year", "title", "round").distinct())
     return per_year.groupBy("movie_year").agg(
         F.count(F.lit(1)).alias("titles"),
-        F.try_divide(F.sum("round"), F.count("round")).cast("double").alias("mean_round"),
+        mean_from_sum((F.sum("round") * 100).cast("bigint"), F.count("round"), 100).alias("mean_round"),
         F.max("round").alias("best_round"))
 
 

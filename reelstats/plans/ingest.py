@@ -18,7 +18,7 @@ from reelstats.operators import titles as TS
 from reelstats.sources.csv import export_csv as write_csv
 from reelstats.sources.csv import read_exported_csv
 from reelstats.sources.schemas import RAW_SCHEMAS, TIMED_TABLES
-from reelstats.sources.tables import (create_empty_table, insert_by_position, read_stored,
+from reelstats.sources.tables import (create_empty_table, insert_by_position, read_csv_table, read_stored,
                                       read_table, store_table, with_submit_time)
 from reelstats.session import work_dir
 
@@ -87,6 +87,36 @@ def ingest_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionAll, counts)
 
 
+def load_csv_tables(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Store the typed tables of a folder of headed CSV files and profile them.
+
+    ``csv_dir`` holds ``<table>.csv``, a file or a folder of part files, for
+    each of the six tables. A malformed row or a value that doesn't fit its
+    type ends the load. Returns one row per stored column: ``table``,
+    ``column``, ``rows``, ``nulls``, ``distinct_values`` and ``characters``
+    (text columns only).
+    """
+    root = work_dir(spark, "load_csv_tables")
+    profiles = []
+    for name in RAW_SCHEMAS:
+        rows = read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name)
+        store_table(with_submit_time(rows) if name in TIMED_TABLES else rows, f"{root}/{name}")
+        profiles.append(column_profile(read_stored(spark, f"{root}/{name}"), name))
+    return reduce(DataFrame.unionAll, profiles)
+
+
+def column_profile(rows: DataFrame, name: str) -> DataFrame:
+    """Row, null, distinct and character counts of every column of a table."""
+    facts = []
+    for field in rows.schema:
+        is_text = isinstance(field.dataType, T.StringType)
+        size = F.coalesce(F.sum(F.length(field.name)), F.lit(0)) if is_text else F.lit(None).cast("bigint")
+        facts.append(F.struct(F.lit(field.name).alias("column"), F.count(F.lit(1)).alias("rows"),
+                              F.count_if(F.col(field.name).isNull()).alias("nulls"),
+                              F.countDistinct(field.name).alias("distinct_values"), size.alias("characters")))
+    return rows.agg(F.array(*facts).alias("facts")).select(F.lit(name).alias("table"), F.inline("facts"))
+
+
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of rows in ratings."""
     return read_table(spark, tables_dir, "ratings").agg(F.count(F.lit(1)).alias("count"))

@@ -91,6 +91,8 @@ def ratings_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = None
     for batch in split_batches(read_table(spark, tables_dir, "ratings")):
         version = upsert_latest(spark, root, batch)
+    if latest_version(spark, root) is None:  # no rating at all, so no partition was written
+        return latest_per_key(read_table(spark, tables_dir, "ratings"))
     return read_version(spark, root, version)
 
 

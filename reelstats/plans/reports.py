@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import genres as G
 from reelstats.operators import prepare as P
 from reelstats.operators import titles as T
-from reelstats.sources.csv import export_csv
+from reelstats.sources.csv import export_csv, read_exported_csv
 from reelstats.sources.tables import read_stored, read_table, store_table
 from reelstats.session import work_dir
 
@@ -56,7 +56,7 @@ def export_cohort_reports(spark: SparkSession, ratings: DataFrame, movies: DataF
     for name, report in cohort_reports(cohort, bridge).items():
         path = f"{out_dir}/exports/{name}.csv"
         export_csv(report, path, single_file=True)
-        lines = spark.read.option("header", "true").option("multiLine", "true").csv(path)
+        lines = read_exported_csv(spark, path, report.schema)
         counts.append(lines.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionAll, counts)
 

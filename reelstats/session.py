@@ -8,6 +8,7 @@ filesystem every executor sees (HDFS, S3, ...), never a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -81,6 +82,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelstats/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def resumed_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which the job ``name`` goes on with ``source`` when it is run again."""
+    return f"{checkpoint_root(spark)}/reelstats/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers run this package's functions without installing it.
 

@@ -35,12 +35,23 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Tables without free text: no field holds a line break, so their files can be
+# split between tasks.
+ONE_LINE_TABLES = {"links", "genome_scores", "ratings"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read raw table ``name`` from ``tables_dir`` with its declared schema."""
@@ -71,7 +82,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str | None = None,
     """Read a headed CSV file (or folder) bound to ``schema`` by column position."""
     schema = schema or RAW_SCHEMAS[name]
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**(options or CSV_READ_OPTIONS)).schema(as_text).csv(path)
+    options = options or CSV_READ_OPTIONS | {"multiLine": str(name not in ONE_LINE_TABLES).lower()}
+    raw = spark.read.options(**options).schema(as_text).csv(path)
     return raw.select([strict_cast(F.col(f.name), f.dataType, f.name).alias(f.name)
                        for f in schema.fields])
 
