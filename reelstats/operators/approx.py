@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.titles import QUARTILE_FRACTIONS, matched_rating_histogram
+from reelstats.operators.titles import QUARTILE_FRACTIONS, matched_rating_histogram, movie_rating_parts
 
 # Rank error of 1/10,000 for approximate percentiles.
 PERCENTILE_ACCURACY = 10000
@@ -50,7 +50,7 @@ def histogram_quantiles(hist: DataFrame, value: str, weight: str,
 def approx_rating_quartiles(ratings: DataFrame, movies: DataFrame,
                             fractions: Sequence[float] = QUARTILE_FRACTIONS) -> DataFrame:
     """Quartile values of catalogue-matched ratings, read off their histogram."""
-    return histogram_quantiles(matched_rating_histogram(ratings, movies), "rating", "rows", fractions)
+    return histogram_quantiles(matched_rating_histogram(movie_rating_parts(ratings, ["rating"]), movies), "rating", "rows", fractions)
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

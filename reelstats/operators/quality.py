@@ -120,8 +120,3 @@ def quarantine_rows(failures: DataFrame) -> DataFrame:
     """One row per failing rating row and reason."""
     return failures.select(*[c for c in failures.columns if c != "reasons"],
                            F.explode("reasons").alias("reason"))
-
-
-def clean_rows(failures: DataFrame) -> DataFrame:
-    """Rating rows that passed every check, unchanged, repeats kept."""
-    return failures.where(F.size("reasons") == 0).drop("reasons")

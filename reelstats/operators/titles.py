@@ -31,15 +31,20 @@ def movie_rating_parts(ratings: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 
 def title_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per title with at least one matched rating.
+    """Statistics per title from the ratings; see :func:`pool_by_title`."""
+    return pool_by_title(movie_rating_parts(ratings), movies)
+
+
+def pool_by_title(parts: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per title with at least one matched rating, from :func:`movie_rating_parts`
+    with any keys.
 
     Columns: ``count`` (matched rating rows, repeats and NULL ratings
     included), ``title``, ``avg`` (exact mean of non-null ratings, DOUBLE),
     ``round`` (that mean rounded once to two places, DECIMAL(24,2)) and the
     exact parts ``rating_tenths`` and ``rated`` they come from.
     """
-    parts = movie_rating_parts(ratings).join(movies.select("movie_id", "title"), "movie_id")
-    pooled = parts.groupBy("title").agg(
+    pooled = parts.join(movies.select("movie_id", "title"), "movie_id").groupBy("title").agg(
         F.sum("rows").alias("count"),
         F.sum("rating_tenths").alias("rating_tenths"),
         F.sum("rated").alias("rated"))
@@ -97,26 +102,26 @@ def best_rated_titles(cohort: DataFrame, k: int = 100) -> DataFrame:
             .limit(k).select("count", "title", "round"))
 
 
-def matched_rating_histogram(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def matched_rating_histogram(parts: DataFrame, movies: DataFrame) -> DataFrame:
     """``(rating, rows)`` over ratings whose movie is in the catalogue.
 
-    Counted per (movie, rating) before the catalogue join, so the join sees
-    at most ten rows per movie instead of every rating.
+    ``parts`` are :func:`movie_rating_parts` per rating, so the catalogue join
+    sees at most ten rows per movie instead of every rating.
     """
-    per_movie = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("rows"))
-    matched = per_movie.join(movies.select("movie_id").distinct(), "movie_id", "left_semi")
+    matched = parts.join(movies.select("movie_id").distinct(), "movie_id", "left_semi")
     return matched.groupBy("rating").agg(F.sum("rows").alias("rows"))
 
 
-def rating_quartiles(ratings: DataFrame, movies: DataFrame, cutoff: DataFrame,
+def rating_quartiles(parts: DataFrame, movies: DataFrame, cutoff: DataFrame,
                      fractions: Sequence[float] = QUARTILE_FRACTIONS) -> DataFrame:
     """Interpolated quartiles of all catalogue-matched ratings, gated on their count.
 
     This spans every matched rating, not only the cohort's. The whole result
     appears only when the number of matched rows reaches the cutoff. The
     percentile runs on the (rating, rows) histogram with a frequency column.
+    ``parts`` are :func:`movie_rating_parts` per rating.
     """
-    hist = matched_rating_histogram(ratings, movies)
+    hist = matched_rating_histogram(parts, movies)
     gated = (hist.agg(F.sum("rows").alias("rows"),
                       F.percentile(F.col("rating").cast("double"),
                                    F.array(*[F.lit(float(p)) for p in fractions]),
@@ -125,26 +130,33 @@ def rating_quartiles(ratings: DataFrame, movies: DataFrame, cutoff: DataFrame,
     return gated.select(F.explode("q").alias("quartiles"))
 
 
-def overall_mean_rating(ratings: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Two-place mean of every rating (no catalogue join), gated on the row count."""
-    totals = ratings.agg(F.count(F.lit(1)).alias("rows"),
-                         F.sum(tenths("rating")).alias("rating_tenths"),
-                         F.count("rating").alias("rated"))
+def overall_mean_rating(parts: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """Two-place mean of every rating (no catalogue join), gated on the row count.
+
+    ``parts`` are :func:`movie_rating_parts`.
+    """
+    totals = parts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                       F.sum("rating_tenths").alias("rating_tenths"),
+                       F.sum("rated").alias("rated"))
     return (totals.where(F.col("rows") >= cutoff.select("top10_percent").scalar())
             .select(round2_from_sum("rating_tenths", "rated").alias("avg_top10perc_rating")))
 
 
-def title_year_drift(ratings: DataFrame, movies: DataFrame, cohort: DataFrame) -> DataFrame:
+def yearly_rating_parts(ratings: DataFrame) -> DataFrame:
+    """:func:`movie_rating_parts` per UTC submit year (NULL for a NULL time)."""
+    return movie_rating_parts(ratings.withColumn("submit_year", F.year(epoch_text_to_utc("submit_time_epoch"))),
+                              ["submit_year"])
+
+
+def title_year_drift(parts: DataFrame, movies: DataFrame, cohort: DataFrame) -> DataFrame:
     """Per cohort title and UTC submit year (NULL for a NULL time): rating rows,
     the exact mean of that year's ratings, the title's all-time mean and
     ``drift``, the year's mean minus the all-time mean.
 
-    Ratings reduce per (movie, year) before the catalogue join, and ids
-    sharing a title pool as in :func:`title_stats`.
+    ``parts`` are :func:`yearly_rating_parts`; ids sharing a title pool as in
+    :func:`title_stats`.
     """
-    timed = ratings.withColumn("submit_year", F.year(epoch_text_to_utc("submit_time_epoch")))
-    parts = movie_rating_parts(timed, ["submit_year"]).join(movies.select("movie_id", "title"), "movie_id")
-    per_year = parts.groupBy("title", "submit_year").agg(
+    per_year = parts.join(movies.select("movie_id", "title"), "movie_id").groupBy("title", "submit_year").agg(
         F.sum("rows").alias("ratings"), F.sum("rating_tenths").alias("_tenths"),
         F.sum("rated").alias("_rated"))
     year_mean = mean_from_sum("_tenths", "_rated")

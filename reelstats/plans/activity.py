@@ -15,8 +15,8 @@ from reelstats.operators import genome as GN
 from reelstats.operators import prepare as P
 from reelstats.operators import quality as Q
 from reelstats.operators import tags as TG
-from reelstats.sources.tables import read_stored, read_table, store_table
-from reelstats.session import work_dir
+from reelstats.sources.tables import read_table
+from reelstats.sources.versions import publish, read_current, table_root
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,31 +88,35 @@ def duplicate_ratings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ratings rows, stored and read back."""
-    path = f"{work_dir(spark, 'dedup_ratings')}/ratings_dedup"
-    store_table(Q.dedup_rows(_t(spark, tables_dir, "ratings")), path)
-    return read_stored(spark, path)
+    return publish(Q.dedup_rows(_t(spark, tables_dir, "ratings")), table_root(spark, tables_dir, "ratings_dedup"))
 
 
 def dedup_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct tags rows, stored and read back."""
-    path = f"{work_dir(spark, 'dedup_tags')}/tags_dedup"
-    store_table(Q.dedup_rows(_t(spark, tables_dir, "tags")), path)
-    return read_stored(spark, path)
+    return publish(Q.dedup_rows(_t(spark, tables_dir, "tags")), table_root(spark, tables_dir, "tags_dedup"))
 
 
 def ratings_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failing ratings rows with each reason; clean rows go to their own table.
+    """Failing ratings rows with each reason; clean rows are stored apart from them.
 
-    The checked rows are written once; both the clean and the quarantine
-    tables are derived from that stored copy, so the join runs once.
+    All rows are checked and written once, to the table ``ratings_checked``
+    with one partition of clean and one of failing rows. ``clean_ratings``
+    reads the clean ones.
     """
-    root = work_dir(spark, "ratings_validation_quarantine")
-    store_table(Q.rating_failures(_t(spark, tables_dir, "ratings"),
-                                  _t(spark, tables_dir, "movie_list")), f"{root}/checked")
-    checked = read_stored(spark, f"{root}/checked")
-    store_table(Q.clean_rows(checked), f"{root}/ratings_clean")
-    store_table(Q.quarantine_rows(checked), f"{root}/ratings_quarantine")
-    return read_stored(spark, f"{root}/ratings_quarantine")
+    checked = Q.rating_failures(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movie_list"))
+    stored = publish(checked.withColumn("clean", F.size("reasons") == 0),
+                     table_root(spark, tables_dir, "ratings_checked"), partition_by=["clean"])
+    return Q.quarantine_rows(stored.where("NOT clean").drop("clean"))
+
+
+CHECKED_RATINGS = ("user_id bigint, movie_id bigint, rating decimal(2,1), submit_time_epoch string, "
+                   "reasons array<string>, clean boolean")
+
+
+def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings that passed every check of the last ``ratings_validation_quarantine``."""
+    checked = read_current(spark, table_root(spark, tables_dir, "ratings_checked"), CHECKED_RATINGS)
+    return checked.where("clean").drop("clean", "reasons")
 
 
 def top_user_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import prepare as P
 from reelstats.operators import quality as Q
-from reelstats.sources.tables import read_stored, read_table, store_table
-from reelstats.session import work_dir
+from reelstats.sources.tables import read_table
+from reelstats.sources.versions import publish, table_root
 
 
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,23 +39,20 @@ def missing_year_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The movie-by-genre bridge, stored for reuse and read back."""
-    path = work_dir(spark, "genre_bridge")
-    store_table(P.genre_bridge(P.build_bridge_rows(_movies(spark, tables_dir))), path)
-    return read_stored(spark, path)
+    """The movie-by-genre bridge, stored for reuse as the table ``movie_genres``."""
+    return publish(P.genre_bridge(P.build_bridge_rows(_movies(spark, tables_dir))),
+                   table_root(spark, tables_dir, "movie_genres"))
 
 
 def build_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the bridge and the audit of rows dropped for lacking a year.
 
-    The genre rows are computed once and written to both tables from one
-    cached read of the catalogue; the stored bridge is returned.
+    They become the tables ``movie_genres``, which is returned, and
+    ``missing_year_audit``.
     """
-    root = work_dir(spark, "build_genre_bridge")
     rows = P.build_bridge_rows(_movies(spark, tables_dir))
-    store_table(P.genre_bridge(rows), f"{root}/movie_genres")
-    store_table(P.missing_year_audit(rows), f"{root}/missing_year_audit")
-    return read_stored(spark, f"{root}/movie_genres")
+    publish(P.missing_year_audit(rows), table_root(spark, tables_dir, "missing_year_audit"))
+    return publish(P.genre_bridge(rows), table_root(spark, tables_dir, "movie_genres"))
 
 
 def split_head_tail(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs for title statistics, the popularity cutoff, the cohort and its reports.
 
 Each job takes ``(spark, tables_dir)``, reads the raw tables it needs from
-``tables_dir`` and returns a lazy DataFrame. The ``*_SQL`` constants state
+``tables_dir`` and returns a DataFrame. The ``*_SQL`` constants state
 the same results in plain SQL over the raw tables (DuckDB dialect) and serve
 as independent checks in the tests.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstats.operators import genres as G
 from reelstats.operators import prepare as P
 from reelstats.operators import titles as T
-from reelstats.sources.tables import read_table
+from reelstats.sources.tables import read_table, stored_once
 
 TITLE_COUNT_FRACTIONS = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -28,7 +28,8 @@ def _bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = _stats(spark, tables_dir)
+    # stored, since the cutoff and the cohort both derive from them: the ratings are read once
+    stats = stored_once(_stats(spark, tables_dir), "title_stats")
     return T.popular_cohort(stats, T.popularity_cutoff(stats))
 
 
@@ -64,16 +65,16 @@ def best_rated_popular_titles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rating_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles of all catalogue-matched ratings, gated on the cutoff."""
-    stats = _stats(spark, tables_dir)
-    return T.rating_quartiles(read_table(spark, tables_dir, "ratings"),
-                              read_table(spark, tables_dir, "movie_list"),
-                              T.popularity_cutoff(stats))
+    movies = read_table(spark, tables_dir, "movie_list")
+    parts = stored_once(T.movie_rating_parts(read_table(spark, tables_dir, "ratings"), ["rating"]), "rating_parts")
+    return T.rating_quartiles(parts, movies, T.popularity_cutoff(T.pool_by_title(parts, movies)))
 
 
 def overall_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-place mean of every rating, gated on the cutoff."""
-    stats = _stats(spark, tables_dir)
-    return T.overall_mean_rating(read_table(spark, tables_dir, "ratings"), T.popularity_cutoff(stats))
+    parts = stored_once(T.movie_rating_parts(read_table(spark, tables_dir, "ratings")), "movie_parts")
+    stats = T.pool_by_title(parts, read_table(spark, tables_dir, "movie_list"))
+    return T.overall_mean_rating(parts, T.popularity_cutoff(stats))
 
 
 def cohort_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,10 +139,10 @@ def cohort_genre_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort title: its mean rating in each submit year against its all-time mean."""
-    ratings = read_table(spark, tables_dir, "ratings")
     movies = read_table(spark, tables_dir, "movie_list")
-    stats = T.title_stats(ratings, movies)
-    return T.title_year_drift(ratings, movies, T.popular_cohort(stats, T.popularity_cutoff(stats)))
+    parts = stored_once(T.yearly_rating_parts(read_table(spark, tables_dir, "ratings")), "yearly_parts")
+    stats = T.pool_by_title(parts, movies)
+    return T.title_year_drift(parts, movies, T.popular_cohort(stats, T.popularity_cutoff(stats)))
 
 
 # --- The same results in SQL, over the raw tables as views -----------------

@@ -1,8 +1,9 @@
 """Load jobs: typed tables from the raw inputs, stored results and exports.
 
-Every job writes with ``mode("overwrite")`` into a fresh folder under the
-shared work root, so a rerun (or a rerun after a stop) replaces its table and
-never appends twice, then returns the stored table read back.
+Typed tables and stored results have a fixed place under the shared work root,
+given by the table's name and the input folder. A rerun, also after a stop,
+publishes a new version there, which replaces the table; nothing is appended
+twice. Each job returns the stored table read back.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from reelstats.sources.csv import export_csv as write_csv
 from reelstats.sources.csv import read_exported_csv
 from reelstats.sources.schemas import RAW_SCHEMAS, TIMED_TABLES
 from reelstats.sources.tables import (create_empty_table, insert_by_position, read_csv_table, read_stored,
-                                      read_table, store_table, with_submit_time)
+                                      read_table, with_submit_time)
+from reelstats.sources.versions import publish, table_root
 from reelstats.session import work_dir
 
 
@@ -29,41 +31,39 @@ def typed_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return with_submit_time(df) if name in TIMED_TABLES else df
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str, out_dir: str) -> DataFrame:
-    """Store the typed form of raw table ``name`` at ``out_dir/name`` and read it back."""
-    path = f"{out_dir}/{name}"
-    store_table(typed_table(spark, tables_dir, name), path)
-    return read_stored(spark, path)
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Store the typed form of raw table ``name`` and read it back."""
+    return publish(typed_table(spark, tables_dir, name), table_root(spark, tables_dir, name))
 
 
 def load_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalogue table."""
-    return load_table(spark, tables_dir, "movie_list", work_dir(spark, "load_movies"))
+    return load_table(spark, tables_dir, "movie_list")
 
 
 def load_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed external-id table."""
-    return load_table(spark, tables_dir, "links", work_dir(spark, "load_links"))
+    return load_table(spark, tables_dir, "links")
 
 
 def load_genome_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tag vocabulary."""
-    return load_table(spark, tables_dir, "genome_tags", work_dir(spark, "load_genome_tags"))
+    return load_table(spark, tables_dir, "genome_tags")
 
 
 def load_genome_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed genome relevance scores."""
-    return load_table(spark, tables_dir, "genome_scores", work_dir(spark, "load_genome_scores"))
+    return load_table(spark, tables_dir, "genome_scores")
 
 
 def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ratings with submit time."""
-    return load_table(spark, tables_dir, "ratings", work_dir(spark, "load_ratings"))
+    return load_table(spark, tables_dir, "ratings")
 
 
 def load_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed user tags with submit time."""
-    return load_table(spark, tables_dir, "tags", work_dir(spark, "load_tags"))
+    return load_table(spark, tables_dir, "tags")
 
 
 def ratings_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,10 +78,9 @@ def tags_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all six typed tables; return ``(table, rows)`` counted from the stored tables."""
-    root = work_dir(spark, "ingest_raw_files")
     counts = []
     for name in RAW_SCHEMAS:
-        stored = load_table(spark, tables_dir, name, root)
+        stored = load_table(spark, tables_dir, name)
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table"), "rows"))
     return reduce(DataFrame.unionAll, counts)
@@ -96,12 +95,11 @@ def load_csv_tables(spark: SparkSession, csv_dir: str) -> DataFrame:
     ``column``, ``rows``, ``nulls``, ``distinct_values`` and ``characters``
     (text columns only).
     """
-    root = work_dir(spark, "load_csv_tables")
     profiles = []
     for name in RAW_SCHEMAS:
         rows = read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name)
-        store_table(with_submit_time(rows) if name in TIMED_TABLES else rows, f"{root}/{name}")
-        profiles.append(column_profile(read_stored(spark, f"{root}/{name}"), name))
+        typed = with_submit_time(rows) if name in TIMED_TABLES else rows
+        profiles.append(column_profile(publish(typed, table_root(spark, csv_dir, name)), name))
     return reduce(DataFrame.unionAll, profiles)
 
 
@@ -123,12 +121,10 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the per-title statistics as a named table and read it back."""
-    path = f"{work_dir(spark, 'materialize_table')}/avg_movie_ratings"
+    """Store the per-title statistics as the table ``avg_movie_ratings`` and read it back."""
     stats = TS.title_stats(read_table(spark, tables_dir, "ratings"),
                            read_table(spark, tables_dir, "movie_list"))
-    store_table(TS.title_rating_stats(stats), path)
-    return read_stored(spark, path)
+    return publish(TS.title_rating_stats(stats), table_root(spark, tables_dir, "avg_movie_ratings"))
 
 
 INSERT_TARGET = T.StructType([

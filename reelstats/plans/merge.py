@@ -1,56 +1,38 @@
 """Incremental tables: per-title statistics merged batch by batch, the latest
 rating per user and movie, and ratings stored by submit month.
 
-Merged tables are versioned: each version is a partition ``v=N`` of one
-Parquet table. A merge reads the newest version, combines it with the batch
-and writes the next one with dynamic partition overwrite, which publishes
-the partition only when the write commits; a stop mid-merge leaves the
-previous version intact and a rerun rewrites the unfinished one.
+A merge reads the newest version of its table, combines it with the batch and
+writes the next version (see ``reelstats.sources.versions``). A stop in the
+middle leaves the previous version in place, and the merge can be run again.
 Writing each version also cuts the lineage, so many merges never build one
 ever-growing plan.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.stats import mean_from_sum
 from reelstats.operators import titles as TS
-from reelstats.sources.tables import read_stored, read_table, store_table, with_submit_time
+from reelstats.sources.tables import is_folder, read_table, table_path, with_submit_time
+from reelstats.sources.versions import COMPLETE, newest_version, next_version, publish, table_root
 from reelstats.session import work_dir
 
 DEFAULT_BATCHES = 4
-SPLIT_SEED = 7
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Newest complete version of the versioned table at ``root`` (None if none).
+def table_batches(spark: SparkSession, tables_dir: str, name: str,
+                  batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
+    """A table in ``batches`` parts that together hold every row once.
 
-    Versions are partitions ``v=N`` written with dynamic partition
-    overwrite, so a partition only appears once its write has committed.
+    A table of part files is dealt out file by file, so that a batch reads no
+    other batch's files; a single file is dealt out row by row.
     """
-    try:
-        versions = spark.read.parquet(root).select("v")
-    except AnalysisException:
-        return None
-    return versions.agg(F.max("v")).first()[0]
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """Rows of version ``version`` of the table at ``root``."""
-    return spark.read.parquet(root).where(F.col("v") == version).drop("v")
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version`` (replacing only that version)."""
-    store_table(df.withColumn("v", F.lit(version)), root, partition_by=["v"])
-
-
-def split_batches(df: DataFrame, batches: int = DEFAULT_BATCHES, seed: int = SPLIT_SEED) -> list[DataFrame]:
-    """Split rows into ``batches`` disjoint random parts that together hold every row."""
-    return df.randomSplit([1.0] * batches, seed)
+    rows = read_table(spark, tables_dir, name)
+    by_file = is_folder(spark, table_path(tables_dir, name))
+    key = F.xxhash64(*(["_metadata.file_path"] if by_file else rows.columns))
+    return [rows.where(F.pmod(key, F.lit(batches)) == i) for i in range(batches)]
 
 
 # --- latest rating per (user, movie) ----------------------------------------
@@ -74,26 +56,21 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
                        F.col("_k.e").alias("submit_time_epoch"))
 
 
-def upsert_latest(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge ``batch`` into the current-ratings table at ``root``; returns the new version."""
-    version = latest_version(spark, root)
+def upsert_latest(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the current-ratings table at ``root`` and return the table."""
     rows = batch.select("user_id", "movie_id", "rating", "submit_time_epoch")
-    if version is not None:
-        rows = read_version(spark, root, version).unionByName(rows)
-    new_version = (version or 0) + 1
-    write_version(latest_per_key(rows), root, new_version)
-    return new_version
+    current = newest_version(spark, root)
+    if current:
+        rows = spark.read.schema(rows.schema).parquet(current).unionByName(rows)
+    return publish(latest_per_key(rows), root)
 
 
 def ratings_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the ratings, in batches, into the current-ratings table and return it."""
     root = f"{work_dir(spark, 'ratings_upsert_latest')}/current_ratings"
-    version = None
-    for batch in split_batches(read_table(spark, tables_dir, "ratings")):
-        version = upsert_latest(spark, root, batch)
-    if latest_version(spark, root) is None:  # no rating at all, so no partition was written
-        return latest_per_key(read_table(spark, tables_dir, "ratings"))
-    return read_version(spark, root, version)
+    for batch in table_batches(spark, tables_dir, "ratings"):
+        current = upsert_latest(spark, root, batch)
+    return current
 
 
 # --- per-title statistics merged per batch ----------------------------------
@@ -103,37 +80,38 @@ def title_parts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return TS.title_stats(ratings, movies).select("title", "count", "rating_tenths", "rated")
 
 
+# A version of the statistics is complete once its totals are.
+TOTALS_COMPLETE = f"totals/{COMPLETE}"
+
+
 def merge_title_batch(spark: SparkSession, root: str, batch_id: str, ratings: DataFrame,
                       movies: DataFrame) -> bool:
     """Add one batch of ratings to the stored per-title statistics at ``root``.
 
-    Each version holds the totals (``stats``) and the ids of the batches in
-    them (``batches``). A batch id already merged is skipped, so re-merging a
-    batch is a no-op. Returns whether the batch was merged.
+    Each version holds the ids of the merged batches (``batches``) and their
+    ``totals``. A batch id already merged is skipped, so re-merging a batch is
+    a no-op. Returns whether the batch was merged.
     """
-    version = latest_version(spark, f"{root}/stats")
+    current = newest_version(spark, root, TOTALS_COMPLETE)
     parts = title_parts(ratings, movies)
-    ledger = spark.createDataFrame([(batch_id,)], "batch_id string")
-    if version is not None:
-        seen = read_version(spark, f"{root}/batches", version)
-        if seen.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    merged = spark.createDataFrame([(batch_id,)], "batch_id string")
+    if current:
+        before = spark.read.schema(merged.schema).parquet(f"{current}/batches")
+        if not before.where(F.col("batch_id") == batch_id).isEmpty():
             return False
-        parts = read_version(spark, f"{root}/stats", version).unionByName(parts)
-        ledger = seen.unionByName(ledger)
-    totals = parts.groupBy("title").agg(F.sum("count").alias("count"),
-                                        F.sum("rating_tenths").alias("rating_tenths"),
-                                        F.sum("rated").alias("rated"))
-    new_version = (version or 0) + 1
-    # The ledger is written first; the version exists once its totals commit.
-    write_version(ledger, f"{root}/batches", new_version)
-    write_version(totals, f"{root}/stats", new_version)
+        parts = spark.read.schema(parts.schema).parquet(f"{current}/totals").unionByName(parts)
+        merged = before.unionByName(merged)
+    totals = parts.groupBy("title").agg(*[F.sum(c).alias(c) for c in ("count", "rating_tenths", "rated")])
+    version = next_version(spark, root)
+    merged.coalesce(1).write.parquet(f"{version}/batches")
+    totals.write.parquet(f"{version}/totals")
     return True
 
 
 def read_title_totals(spark: SparkSession, root: str) -> DataFrame:
     """``(count, title, avg)`` from the newest version of the merged statistics."""
-    stats = read_version(spark, f"{root}/stats", latest_version(spark, f"{root}/stats"))
-    return stats.select("count", "title", mean_from_sum("rating_tenths", "rated").alias("avg"))
+    totals = spark.read.parquet(f"{newest_version(spark, root, TOTALS_COMPLETE)}/totals")
+    return totals.select("count", "title", mean_from_sum("rating_tenths", "rated").alias("avg"))
 
 
 def incremental_title_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +122,7 @@ def incremental_title_stats_merge(spark: SparkSession, tables_dir: str) -> DataF
     """
     root = f"{work_dir(spark, 'incremental_title_stats_merge')}/title_stats"
     movies = read_table(spark, tables_dir, "movie_list")
-    batches = split_batches(read_table(spark, tables_dir, "ratings"))
+    batches = table_batches(spark, tables_dir, "ratings")
     for i, batch in enumerate(batches):
         merge_title_batch(spark, root, f"batch-{i}", batch, movies)
     merge_title_batch(spark, root, "batch-0", batches[0], movies)
@@ -156,16 +134,13 @@ def incremental_title_stats_merge(spark: SparkSession, tables_dir: str) -> DataF
 def ratings_store_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store typed ratings partitioned by UTC ``YYYY-MM``; return rows per partition.
 
-    Dynamic partition overwrite replaces exactly the months being written, so
-    a rerun never duplicates rows. A rebalance on the month lets adaptive
+    A rerun replaces the table ``ratings_by_month``. A rebalance on the month lets adaptive
     execution size the write tasks: each task holds few months (few open
     files) and a month far larger than the rest is split over several tasks.
     """
-    path = f"{work_dir(spark, 'ratings_store_by_month')}/ratings_by_month"
     typed = with_submit_time(read_table(spark, tables_dir, "ratings"))
     by_month = typed.withColumn("month", F.date_format("submit_time", "yyyy-MM"))
-    store_table(by_month.hint("rebalance", "month"), path, partition_by=["month"])
-    stored = read_stored(spark, path)
+    stored = publish(by_month.hint("rebalance", "month"), table_root(spark, tables_dir, "ratings_by_month"), ["month"])
     return stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.time import epoch_text_to_utc
+from reelstats.session import work_dir
 from reelstats.sources.schemas import RAW_SCHEMAS
 
 # CSV dialect of the raw files and exports: headed, quote doubling, and a
@@ -117,6 +118,14 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder for this run and read back, so that
+    whatever is derived from it several times computes it once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def create_empty_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty stored table with ``schema`` (replacing any previous one)."""
     store_table(spark.createDataFrame([], schema), path)

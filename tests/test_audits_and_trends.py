@@ -133,7 +133,7 @@ def test_title_year_drift(spark):
     stats = T.title_stats(ratings, movies)
     cohort = T.popular_cohort(stats, T.popularity_cutoff(stats))
     got = {(r.title, r.submit_year, r.ratings, r.mean_rating, r.all_time_mean, r.drift)
-           for r in T.title_year_drift(ratings, movies, cohort).collect()}
+           for r in T.title_year_drift(T.yearly_rating_parts(ratings), movies, cohort).collect()}
     assert got == {
         ("Twin (1994)", 2000, 2, 3.0, 3.5, -0.5),
         ("Twin (1994)", 2001, 2, 5.0, 3.5, 1.5),

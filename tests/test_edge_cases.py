@@ -77,10 +77,10 @@ def test_cutoff_and_cohort(small):
 
 
 def test_gated_summaries(small):
-    quartiles = sorted(r[0] for r in T.rating_quartiles(small["ratings"], small["movies"],
-                                                        small["cutoff"]).collect())
+    quartiles = sorted(r[0] for r in T.rating_quartiles(T.movie_rating_parts(small["ratings"], ["rating"]),
+                                                        small["movies"], small["cutoff"]).collect())
     assert quartiles == [3.0, 3.5, 4.0]
-    mean = T.overall_mean_rating(small["ratings"], small["cutoff"]).collect()
+    mean = T.overall_mean_rating(T.movie_rating_parts(small["ratings"]), small["cutoff"]).collect()
     assert [r[0] for r in mean] == [Decimal("3.40")]
 
 

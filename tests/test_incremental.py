@@ -60,9 +60,9 @@ def test_title_merge_is_split_independent_and_idempotent(spark, tables):
     ratings = read_table(spark, tables, "ratings")
     movies = read_table(spark, tables, "movie_list")
     expected = spark_rows(T.title_rating_stats(T.title_stats(ratings, movies)))
-    for seed, parts in ((1, 2), (5, 3)):
+    for parts in (2, 3):
         root = f"{work_dir(spark, 'test_title_merge')}/stats"
-        batches = M.split_batches(ratings, parts, seed)
+        batches = M.table_batches(spark, tables, "ratings", parts)
         for i, b in reversed(list(enumerate(batches))):
             assert M.merge_title_batch(spark, root, f"b{i}", b, movies)
         assert not M.merge_title_batch(spark, root, "b0", batches[0], movies)
@@ -73,7 +73,37 @@ def test_upsert_is_split_independent_and_idempotent(spark, tables):
     ratings = read_table(spark, tables, "ratings")
     expected = spark_rows(M.latest_per_key(ratings))
     root = f"{work_dir(spark, 'test_upsert')}/current"
-    batches = M.split_batches(ratings, 3, 11)
+    batches = M.table_batches(spark, tables, "ratings", 3)
     for b in batches + [batches[1]]:
-        version = M.upsert_latest(spark, root, b)
-    assert spark_rows(M.read_version(spark, root, version)) == expected
+        current = M.upsert_latest(spark, root, b)
+    assert spark_rows(current) == expected
+
+
+def test_batches_of_part_files_read_their_own_files(spark, tables):
+    folder = work_dir(spark, "test_batches")
+    ratings = read_table(spark, tables, "ratings")
+    ratings.repartition(6).write.parquet(f"{folder}/ratings.parquet")
+    batches = M.table_batches(spark, folder, "ratings", 3)
+    files = [{r[0] for r in b.select("_metadata.file_path").distinct().collect()} for b in batches]
+    assert sum(map(len, files)) == len(set().union(*files)) == 6
+    for batch, own in zip(batches, files):
+        scanned = batch.select("user_id")
+        scanned.collect()
+        assert f"number of files read: {len(own)}" in files_read(scanned)
+    assert sum(b.count() for b in batches) == ratings.count()
+
+
+def files_read(df) -> str:
+    """The file count that the scan of an executed plan reports."""
+    plan = df._jdf.queryExecution().executedPlan()
+    leaf = plan.collectLeaves().head()
+    return f"number of files read: {leaf.metrics().apply('numFiles').value()}"
+
+
+def test_merges_of_an_empty_table_are_empty(spark, tables):
+    folder = work_dir(spark, "test_empty_merge")
+    for name in ("ratings", "movie_list"):
+        read_table(spark, tables, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert M.ratings_upsert_latest(spark, folder).count() == 0
+    assert M.incremental_title_stats_merge(spark, folder).count() == 0
+    assert M.ratings_store_by_month(spark, folder).count() == 0
