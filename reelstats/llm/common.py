@@ -4,9 +4,11 @@ intermediate tables, bounded samples of labelled rows and logistic fits."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
               make: Callable[[], Callable[[list], list]], keep_text: bool = True,
-              slice_rows: int = SLICE_ROWS) -> DataFrame:
+              slice_rows: int = SLICE_ROWS, slice_bytes: int | None = None) -> DataFrame:
     """Run a Python function over the ``text`` column, keeping rows aligned.
 
     ``make`` is called once per task and returns a function from a list of
@@ -52,7 +54,8 @@ def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
     result has the input row as the struct column ``row`` beside the new
     fields, so no column of the input can clash with them. With
     ``keep_text=False`` the struct leaves the text out, which spares moving it
-    back from Python. The function gets ``slice_rows`` texts at most at once.
+    back from Python. The function gets ``slice_rows`` texts at most at once; with
+    ``slice_bytes`` it gets texts of about that size together instead.
     """
     ship_package(rows.sparkSession)
     kept = [c for c in rows.columns if keep_text or c != text]
@@ -61,11 +64,17 @@ def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
     schema = T.StructType([T.StructField("row", packed.schema["row"].dataType, False), *fields])
     arrow = to_arrow_schema(schema)
 
+    def cuts(batch: pa.RecordBatch) -> list[int]:
+        if slice_bytes is None:
+            return [*range(0, batch.num_rows, slice_rows), batch.num_rows]
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        return [0, *(np.flatnonzero(np.diff(ends // slice_bytes)) + 1).tolist(), batch.num_rows]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, slice_rows):
-                part = batch.slice(start, slice_rows)
+            for start, end in pairwise(cuts(batch)):
+                part = batch.slice(start, end - start)
                 found = apply(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(v, arrow.field(i + 1).type) for i, v in enumerate(found))],
