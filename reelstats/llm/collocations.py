@@ -36,9 +36,8 @@ UNKNOWN = "und"
 # Bytes of text that are hashed at once, and those whose phrases are read at once.
 SLICE_BYTES = 1 << 19
 READ_BYTES = 1 << 21
-# Fingerprints or phrases held before they are passed on.
+# Fingerprints held before they are summed and passed on.
 HELD_FINGERPRINTS = 1 << 20
-HELD_PHRASES = 1 << 16
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C1D  # odd, so it has an inverse modulo 2^64
@@ -205,64 +204,54 @@ def read_phrases(texts: DataFrame, longest: int, frequent, bits: int) -> DataFra
     """Text, exact count and an occurrence of the runs whose fingerprints are in ``frequent``.
 
     Columns: ``lang``, ``size`` (words), ``phrase`` (words joined by blanks),
-    ``occurrences`` and ``doc_id``, the smallest id of a text that has it. A row
+    ``occurrences`` and ``doc_id``, the id of a text that has it. A row
     of size 0 counts all words of a language.
     """
     schema = f"lang string, size int, phrase string, occurrences long, doc_id {texts.schema[0].dataType.simpleString()}"
-    kind = texts.schema[0].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, held, id_type = Fingerprints(bits), {}, None
+        hasher, id_type = Fingerprints(bits), None
 
-        def rows() -> pa.RecordBatch:
-            keys, values = list(zip(*held)), list(zip(*held.values()))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys[0]), pa.array(keys[1], pa.int32()), pa.array([x.decode() for x in keys[2]]),
-                 pa.array(values[0], pa.int64()), pa.array(values[1], id_type)],
-                names=["lang", "size", "phrase", "occurrences", "doc_id"])
-
-        def add(language: str, n: int, phrase: bytes, count: int, key) -> None:
-            before, seen = held.get((language, n, phrase), (0, key))
-            held[language, n, phrase] = before + count, min(seen, key)
-
-        def typed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def typed() -> Iterator[pa.RecordBatch]:
             nonlocal id_type
-            for batch in source:
+            for batch in batches:
                 id_type = batch.schema.field(0).type
                 yield batch
 
-        for text, begins, ids, languages in text_slices(typed(batches), READ_BYTES):
+        for text, begins, ids, languages in text_slices(typed(), READ_BYTES):
             text = text.lower()  # bytes: A-Z alone
             letters = np.frombuffer(text, np.uint8)
             starts, ends, pieces, words = hasher.words(letters)
             owners = np.searchsorted(begins, starts, "right") - 1
-            for owner, count in zip(*np.unique(owners, return_counts=True)):
-                add(languages[owner], 0, b"", int(count), ids[owner])
             alike = first_alike(letters, starts, ends, words)
-            salts = language_salts(languages)
-            for n, at, found in hasher.runs(pieces, words, salts[owners], longest, longest, frequent.value):
+            salts = language_salts(languages)[owners]
+            texts_with_words, n_words = np.unique(owners, return_counts=True)
+            owned, sizes, phrases, counts = [texts_with_words], [0] * len(n_words), [b""] * len(n_words), [n_words]
+            for n, at, found in hasher.runs(pieces, words, salts, longest, longest, frequent.value):
                 _, first, group = np.unique(found, return_index=True, return_inverse=True)
                 pointer = at[first][group]
-                same = salts[owners[at]] == salts[owners[pointer]]
+                same = salts[at] == salts[pointer]
                 for j in range(n):
                     same &= alike[at + j] == alike[pointer + j]
-                counts = np.bincount(group[same], minlength=len(first))
                 # occurrences unlike the text at the pointer are passed on one by one
-                for i, count in [*zip(at[first].tolist(), counts.tolist()), *((i, 1) for i in at[~same].tolist())]:
-                    phrase = b" ".join([text[starts[j]:ends[j]] for j in range(i, i + n)])
-                    add(languages[owners[i]], n, phrase, count, ids[owners[i]])
-            if len(held) >= HELD_PHRASES:
-                yield rows()
-                held.clear()
-        if held:
-            yield rows()
+                shown = np.r_[at[first], at[~same]]
+                owned.append(owners[shown])
+                counts += [np.bincount(group[same], minlength=len(first)), np.ones(len(at) - same.sum(), np.int64)]
+                sizes += [n] * len(shown)
+                phrases += [text[i:j] for i, j in zip(starts[shown].tolist(), ends[shown + n - 1].tolist())]
+            owned = np.concatenate(owned)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(languages).take(pa.array(owned)), pa.array(sizes, pa.int32()),
+                 pa.array([(b" ".join(x.split()) if b"  " in x or b"\t" in x else x).decode() for x in phrases], pa.string()),
+                 pa.array(np.concatenate(counts)), pa.array(ids, id_type).take(pa.array(owned))],
+                names=["lang", "size", "phrase", "occurrences", "doc_id"])
 
     return (texts.mapInArrow(run, schema).groupBy("lang", "size", "phrase")
-            .agg(F.sum("occurrences").alias("occurrences"), F.min("doc_id").cast(kind).alias("doc_id")))
+            .agg(F.sum("occurrences").alias("occurrences"), F.min("doc_id").alias("doc_id")))
 
 
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, bitmap_bits: int = 26,
-                     fingerprint_bits: int = 64) -> DataFrame:
+                     fingerprint_bits: int = 48) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; other columns are left
@@ -270,8 +259,8 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, b
     count as ``und``; repeated rows count again. Columns as in
     :func:`read_phrases`; without words the result is empty. The bitmap of
     frequent fingerprints has ``2 ** bitmap_bits`` places, 8 MB by default;
-    where it gets crowded, more fingerprints are counted, and the result stays
-    the same.
+    where it gets crowded, or fingerprints of ``fingerprint_bits`` often meet, more
+    of them are counted, and the result stays the same.
     """
     spark = documents.sparkSession
     ship_package(spark)
