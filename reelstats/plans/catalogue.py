@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import prepare as P
 from reelstats.operators import quality as Q
+from reelstats.operators import spelling
 from reelstats.sources.tables import read_table
 from reelstats.sources.versions import publish, table_root
 
@@ -80,6 +81,11 @@ def title_year_duplicates_audit(spark: SparkSession, tables_dir: str) -> DataFra
     return Q.title_year_duplicates(_movies(spark, tables_dir))
 
 
+def near_equal_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of titles at most two typing errors apart, for merge review."""
+    return spelling.near_equal_titles(_movies(spark, tables_dir))
+
+
 # --- The same results in SQL ------------------------------------------------
 
 GENRE_ROWS_SQL = """
@@ -137,3 +143,9 @@ g AS (SELECT movie_year, name_key, count(DISTINCT movie_id) AS ids FROM v
       GROUP BY 1, 2 HAVING count(DISTINCT movie_id) > 1)
 SELECT v.movie_year, v.name_key, v.movie_id, v.title, g.ids
 FROM v JOIN g ON v.movie_year = g.movie_year AND v.name_key = g.name_key"""
+
+NEAR_EQUAL_TITLES_SQL = """
+WITH t AS (SELECT DISTINCT title FROM movie_list)
+SELECT a.title, b.title AS other_title, CAST(levenshtein(a.title, b.title) AS INTEGER) AS edits
+FROM t a JOIN t b ON a.title < b.title AND abs(length(a.title) - length(b.title)) <= 2
+WHERE levenshtein(a.title, b.title) <= 2"""

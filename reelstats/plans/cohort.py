@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.operators import genome as GN
 from reelstats.operators import genres as G
 from reelstats.operators import prepare as P
 from reelstats.operators import titles as T
@@ -145,6 +146,13 @@ def movie_rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFram
     return T.title_year_drift(parts, movies, T.popular_cohort(stats, T.popularity_cutoff(stats)))
 
 
+def cohort_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre, the three genome tags most relevant to its cohort titles, ties kept."""
+    return GN.genre_tag_profile(_cohort(spark, tables_dir), _bridge(spark, tables_dir),
+                                read_table(spark, tables_dir, "movie_list"), read_table(spark, tables_dir, "genome_scores"),
+                                read_table(spark, tables_dir, "genome_tags"), 3)
+
+
 # --- The same results in SQL, over the raw tables as views -----------------
 
 # Per-title parts: matched rows, exact sum of rating tenths, non-null ratings.
@@ -288,3 +296,15 @@ WITH y AS (SELECT m.title,
 SELECT y.title, y.submit_year, y.ratings, y.mean_rating, c.avg AS all_time_mean,
        y.mean_rating - c.avg AS drift
 FROM y JOIN ({COHORT_SQL}) c ON y.title = c.title"""
+
+COHORT_TAG_PROFILE_SQL = f"""
+WITH g AS (SELECT DISTINCT b.genre, c.title FROM ({COHORT_SQL}) c JOIN ({BRIDGE_SQL}) b ON c.title = b.title
+           WHERE b.genre IS NOT NULL),
+s AS (SELECT m.title, s.tag_id, s.relevance
+      FROM genome_scores s JOIN movie_list m ON s.movie_id = m.movie_id),
+p AS (SELECT g.genre, s.tag_id, count(DISTINCT g.title) AS titles, sum(s.relevance) AS total, count(*) AS n
+      FROM g JOIN s ON g.title = s.title GROUP BY g.genre, s.tag_id)
+SELECT * FROM (SELECT p.genre, p.tag_id, t.tag, p.titles, CAST(p.total AS DOUBLE) / p.n AS mean_relevance,
+                      rank() OVER (PARTITION BY p.genre ORDER BY CAST(p.total AS DOUBLE) / p.n DESC) AS tag_rank
+               FROM p JOIN genome_tags t ON p.tag_id = t.tag_id) r
+WHERE tag_rank <= 3"""
