@@ -14,17 +14,16 @@ from __future__ import annotations
 
 import base64
 import re
-from collections import defaultdict
 from collections.abc import Callable
 from heapq import heappop, heappush
-from itertools import chain, compress, count, islice
+from itertools import chain, compress
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reelstats.llm.common import map_texts
+from reelstats.llm.common import Known, map_texts
 
 # Splits a text before merging: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -158,38 +157,11 @@ def without_overlaps(places: np.ndarray, after: np.ndarray) -> np.ndarray:
     return places[(number - start) % 2 == 0]
 
 
-class Known:
-    """Numbers strings as they come and remembers the ids of each."""
-
-    def __init__(self) -> None:
-        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        self.ids, self.starts = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
-
-    def number(self, strings: list[str]) -> np.ndarray:
-        """The number of each string; new ones get the next."""
-        return np.fromiter(map(self.numbers.__getitem__, strings), np.int64, len(strings))
-
-    def new(self) -> list[str]:
-        """The strings without ids so far, by number."""
-        return list(islice(self.numbers, len(self.starts) - 1, None))
-
-    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
-        """Remember the ids of the new strings, one after the other."""
-        self.ids = np.concatenate([self.ids, ids])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
-
-    def of(self, numbers: np.ndarray) -> np.ndarray:
-        """The ids of numbered strings one after the other."""
-        starts, counts = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
-        shift = np.repeat(starts - np.cumsum(counts) + counts, counts)
-        return self.ids[shift + np.arange(len(shift))]
-
-
 class Encoder:
     """Encodes texts, remembering the ids of what it has seen."""
 
     def __init__(self, merges: Merges) -> None:
-        self.merges, self.split, self.known = merges, regex.compile(SPLIT_PATTERN).findall, Known()
+        self.merges, self.split, self.known = merges, regex.compile(SPLIT_PATTERN).findall, Known(ID_TYPE)
         self.within_blanks = re.compile(r"\s (?:\s|\Z)").search
 
     def chunks(self, text: bytes | None) -> list[str]:
@@ -208,7 +180,7 @@ class Encoder:
         joined = [c[:1] == " " and not c[1:2].isspace() and len(c) > 1 for c in new]
         regular = self.split("".join(compress(new, joined)))
         alone = [self.split(c) for c, is_joined in zip(new, joined) if not is_joined]
-        parts, joined = Known(), np.array(joined, bool)
+        parts, joined = Known(ID_TYPE), np.array(joined, bool)
         numbers = parts.number(regular + list(chain.from_iterable(alone)))
         parts.add(*self.merges.of_parts([part.encode() for part in parts.new()]))
 
@@ -222,7 +194,7 @@ class Encoder:
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         if len(self.known.ids) > REMEMBERED_IDS:
-            self.known = Known()
+            self.known = Known(ID_TYPE)
         numbers = [self.known.number(self.chunks(text)) for text in texts]
         self.learn()
         return [self.known.of(x) for x in numbers]

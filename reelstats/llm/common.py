@@ -3,8 +3,9 @@ intermediate tables, bounded samples of labelled rows and logistic fits."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,33 @@ def map_texts(rows: DataFrame, text: str, fields: list[T.StructField],
     return packed.mapInArrow(run, schema)
 
 
+class Known:
+    """Numbers strings as they come and remembers the token ids of each."""
+
+    def __init__(self, id_type: np.dtype) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.starts = np.zeros(0, id_type), np.zeros(1, np.int64)
+
+    def number(self, strings: list[str]) -> np.ndarray:
+        """The number of each string; new ones get the next."""
+        return np.fromiter(map(self.numbers.__getitem__, strings), np.int64, len(strings))
+
+    def new(self) -> list[str]:
+        """The strings without ids so far, by number."""
+        return list(islice(self.numbers, len(self.starts) - 1, None))
+
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember the ids of the new strings, one after the other."""
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of numbered strings one after the other."""
+        starts, counts = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        shift = np.repeat(starts - np.cumsum(counts) + counts, counts)
+        return self.ids[shift + np.arange(len(shift))]
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int,
                     text: str = "text") -> DataFrame:
     """About ``per_class`` documents of each label, all of them where a label
