@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.text import (NO_GENRES, GENRE_DELIMITER, has_edge_blank, release_year,
                                      split_list, title_name_key)
 from reelstats.functions.time import epoch_is_integer
+from reelstats.sources.tables import stored_once
 
 # Valid star ratings: 0.5 to 5.0 in half stars.
 VALID_RATINGS = [x / 2 for x in range(1, 11)]
@@ -98,10 +99,10 @@ def rating_failures(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Checks: ``null_rating``, ``bad_rating`` (not a half star from 0.5 to
     5.0), ``null_time``, ``bad_time`` (not an optional minus and digits) and
-    ``unknown_movie``. The catalogue ids join as a left outer join on the
-    distinct ids; Spark's adaptive skew handling splits a hot movie's rows.
+    ``unknown_movie``. The distinct catalogue ids are stored before the join:
+    Spark splits a hot movie's rows only if no aggregate stands on the other side.
     """
-    known = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
+    known = stored_once(movies.select("movie_id").distinct(), "known-movies").withColumn("_known", F.lit(True))
     checked = ratings.join(known, "movie_id", "left")
     valid = F.col("rating").isin([F.lit(v).cast("decimal(2,1)") for v in VALID_RATINGS])
     checks = [
