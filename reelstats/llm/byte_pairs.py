@@ -32,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_TYPE = np.dtype("<u4")
 
 # Bytes of text whose parts are merged together, and ids that a task remembers.
-BLOCK_BYTES = 1 << 25
-REMEMBERED_IDS = 1 << 22
+BLOCK_BYTES = 1 << 23
+REMEMBERED_IDS = 1 << 21
 
 NONE = np.int64(1 << 40)  # rank of neighbours that form no token
 
