@@ -3,14 +3,19 @@
 The index is a table with one row per shard of the digest space. A row holds
 the shard's cuckoo filter (16-bit tags, four slots a bucket) and, slot by
 slot, the full digest with the largest id and the number of rows that carry
-it. A tag that matches is only a candidate: it counts as a duplicate once the
-digest stored in the same slot is equal. When an insertion finds no free
-slot, the filter doubles and is filled again from the stored digests.
+it. Insertions of the same digest meet there: a tag that matches is only a
+candidate, and counts as a duplicate once the digest stored in the same slot is
+equal. When an insertion finds no free slot, the filter doubles and is filled
+again from the stored digests; when the shards get too full, their number grows
+in the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +26,11 @@ from reelstats.session import ship_package
 
 SLOTS = 4
 MAX_KICKS = 200
+# Digests that a shard is planned for; a task holds one shard at a time.
+SHARD_DIGESTS = 200_000
+# What a change does, in the order in which changes are applied: digests of an
+# index that gets more shards come first.
+MOVED, WITHDRAWN, INSERTED = 0, 1, 2
 INDEX_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()),
     T.StructField("buckets", T.IntegerType()),
@@ -28,7 +38,9 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("digests", T.ArrayType(T.StringType())),
     T.StructField("keep_ids", T.ArrayType(T.LongType())),
     T.StructField("sizes", T.ArrayType(T.LongType())),
+    T.StructField("hits", T.LongType()),
 ])
+CHANGE_SCHEMA = "digest string, step int, doc_id bigint, size bigint"
 
 
 class CuckooIndex:
@@ -38,6 +50,7 @@ class CuckooIndex:
         self.buckets = buckets
         self.tags = [0] * (buckets * SLOTS)
         self.entries: list = [None] * (buckets * SLOTS)
+        self.hits = 0
 
     def _place(self, digest: str) -> tuple[int, int, int]:
         """Tag and the two buckets of a digest (hex text)."""
@@ -59,9 +72,11 @@ class CuckooIndex:
         return -1
 
     def insert(self, digest: str, doc_id: int | None, size: int) -> None:
-        """Add rows of a digest; known digests keep their largest id."""
+        """Add rows of a digest. One that is live already is a hit: its entry
+        keeps the largest id and adds up the rows."""
         slot = self.find(digest)
         if slot >= 0:
+            self.hits += 1
             _, known, rows = self.entries[slot]
             ids = [i for i in (known, doc_id) if i is not None]
             self.entries[slot] = (digest, max(ids) if ids else None, rows + size)
@@ -93,8 +108,9 @@ class CuckooIndex:
 
     def _grow(self) -> None:
         """Double the filter and fill it again from the stored digests."""
-        kept = [e for e in self.entries if e is not None]
+        kept, hits = [e for e in self.entries if e is not None], self.hits
         self.__init__(self.buckets * 2)
+        self.hits = hits
         for entry in kept:
             self._add(entry)
 
@@ -116,54 +132,77 @@ def _shard_of(digest, shards: int):
     return F.conv(F.substring(digest, 1, 7), 16, 10).cast("int") % shards
 
 
+def _combined(changes: DataFrame) -> DataFrame:
+    """Add up the equal changes of each batch of rows, without a shuffle.
+
+    However many rows carry a digest, it reaches its shard once a batch at most.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (pa.Table.from_batches([batch]).group_by(["digest", "step"])
+                     .aggregate([("doc_id", "max"), ("size", "sum")]))
+            yield from (found.select(["digest", "step", "doc_id_max", "size_sum"])
+                        .rename_columns(batch.schema.names).to_batches())
+
+    return changes.mapInArrow(run, CHANGE_SCHEMA)
+
+
 def update_index(changes: DataFrame, index: DataFrame | None = None,
                  shards: int | None = None) -> DataFrame:
-    """Apply insertions and deletions to an index; returns the new index.
+    """Apply insertions and withdrawals to an index; returns the new index.
 
     ``changes`` has ``digest`` (64 hex digits), ``doc_id``, ``size`` (rows it
     stands for) and ``live``: true inserts, false withdraws the digest with
-    all its rows. Withdrawals come first. Rows are added up per digest before
-    they move, so a digest held by many rows reaches its shard as one row.
-    An existing index fixes the number of shards; a new one takes ``shards``
-    or the session's number of shuffle partitions.
+    all its rows. Withdrawals come first. A digest may be inserted any number of
+    times; ``hits`` counts, by shard, the insertions that met a live digest.
+
+    The number of shards follows the number of digests, so that a shard fits in
+    a task; a new index has at least ``shards``, or as many as the session has
+    shuffle partitions. An existing index that gets too full is dealt out
+    again. It is read more than once: keep it as a table.
     """
     spark = changes.sparkSession
     ship_package(spark)
-    if index is None:
-        shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        index = spark.createDataFrame([], INDEX_SCHEMA)
+    step = F.when(F.col("live"), INSERTED).otherwise(WITHDRAWN)
+    combined = stored(_combined(changes.select("digest", step.alias("step"), F.col("doc_id").cast("long").alias("doc_id"),
+                                               F.col("size").cast("long").alias("size"))), "digest-changes")
+    held = (None, None) if index is None else index.agg(F.max("shard") + 1, F.sum(F.size("digests"))).first()
+    needed = -(-(combined.count() + (held[1] or 0)) // SHARD_DIGESTS)
+    if held[0] and needed <= held[0]:
+        shards = held[0]
     else:
-        shards = index.agg(F.max("shard")).first()[0] + 1
-    grouped = (changes.groupBy("digest", "live")
-               .agg(F.max("doc_id").alias("doc_id"), F.sum("size").alias("size"))
-               .withColumn("shard", _shard_of(F.col("digest"), shards)))
+        shards = max(needed, 2 * (held[0] or 0) or shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        if held[0]:
+            combined = combined.unionByName(live_digests(index).select(
+                "digest", F.lit(MOVED).alias("step"), F.col("keep_id").alias("doc_id"), F.col("group_size").alias("size")))
+        index = spark.createDataFrame([], INDEX_SCHEMA)
     # every shard has a row, so that the table itself tells their number
     every = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
-    grouped = grouped.unionByName(every, allowMissingColumns=True)
-
+    placed = (combined.withColumn("shard", _shard_of(F.col("digest"), shards))
+              .unionByName(every, allowMissingColumns=True))
     out = to_arrow_schema(INDEX_SCHEMA)
 
     def apply(key: tuple, new: pa.Table, old: pa.Table) -> pa.Table:
         table = CuckooIndex()
         for row in old.to_pylist():
-            held = iter(zip(row["digests"], row["keep_ids"], row["sizes"]))
+            entries = iter(zip(row["digests"], row["keep_ids"], row["sizes"]))
             table = CuckooIndex(row["buckets"])
             table.tags = row["slots"]
-            table.entries = [next(held) if tag else None for tag in table.tags]
-        changes = [row for row in new.to_pylist() if row["digest"] is not None]
-        for row in changes:
-            if not row["live"]:
-                table.delete(row["digest"])
-        for row in changes:
-            if row["live"]:
-                table.insert(row["digest"], row["doc_id"], row["size"])
-        held = [e for e in table.entries if e is not None]
+            table.entries = [next(entries) if tag else None for tag in table.tags]
+        for change in (MOVED, WITHDRAWN, INSERTED):
+            rows = new.filter(pc.equal(new["step"], change))
+            for digest, doc_id, size in zip(*(rows[c].to_pylist() for c in ("digest", "doc_id", "size"))):
+                if change == WITHDRAWN:
+                    table.delete(digest)
+                else:
+                    table.insert(digest, doc_id, size)
+        live = [e for e in table.entries if e is not None]
         row = {"shard": key[0].as_py(), "buckets": table.buckets, "slots": table.tags,
-               "digests": [e[0] for e in held], "keep_ids": [e[1] for e in held],
-               "sizes": [e[2] for e in held]}
+               "digests": [e[0] for e in live], "keep_ids": [e[1] for e in live],
+               "sizes": [e[2] for e in live], "hits": table.hits}
         return pa.Table.from_pylist([row], schema=out)
 
-    return (grouped.groupBy("shard").cogroup(index.groupBy("shard"))
+    return (placed.groupBy("shard").cogroup(index.groupBy("shard"))
             .applyInArrow(apply, INDEX_SCHEMA))
 
 
