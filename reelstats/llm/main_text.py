@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 BREAKS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                      "main nav ol p pre section table ul".split())
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME_PART = re.compile(r"[a-z]+")
 
@@ -72,35 +73,78 @@ def _element(tag: str, attributes: str) -> Element:
     return Element(tag, tuple(names), main)
 
 
+class Opened:
+    """The open elements, with running counts, so that no step walks them all."""
+
+    def __init__(self) -> None:
+        self.elements: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.names: dict[str, int] = {}
+        self.hidden = self.main = 0
+        self.around: tuple[str, ...] | None = ()
+
+    def push(self, element: Element) -> None:
+        place = len(self.elements)
+        self.elements.append(element)
+        self.places[element.tag].append(place)
+        self.hidden += element.tag in HIDDEN
+        self.main += element.main
+        if element.tag not in INLINE:
+            self.blocks.append(place)
+            for name in element.names:
+                self.names[name] = self.names.get(name, 0) + 1
+            self.around = None
+
+    def cut(self, place: int) -> None:
+        """End the element at ``place`` and all within it."""
+        while len(self.elements) > place:
+            element = self.elements.pop()
+            self.places[element.tag].pop()
+            self.hidden -= element.tag in HIDDEN
+            self.main -= element.main
+            if element.tag not in INLINE:
+                self.blocks.pop()
+                for name in element.names:
+                    self.names[name] -= 1
+                    if not self.names[name]:
+                        del self.names[name]
+                self.around = None
+
+    def names_around(self) -> tuple[str, ...]:
+        """Distinct names of the open block elements, outermost first."""
+        if self.around is None:
+            self.around = tuple(self.names)
+        return self.around
+
+
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order, with white space made single.
 
     Character references are decoded. Comments, scripts, styles and other
-    hidden elements give no text. Elements left open end with those around them.
+    hidden elements give no text, nor does a tag that the page ends in. Elements
+    left open end with those around them.
     """
     blocks: list[Block] = []
-    opened: list[Element] = []
+    opened = Opened()
     parts: list[str] = []
-    state = {"links": 0, "hidden": 0}
+    links = 0
 
     def close_block() -> None:
+        nonlocal links
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                around = tuple(dict.fromkeys(n for e in opened if e.tag not in INLINE for n in e.names))
-                blocks.append(Block(text, around, min(1.0, state["links"] / len(text)), any(e.main for e in opened)))
+                blocks.append(Block(text, opened.names_around(), min(1.0, links / len(text)), opened.main > 0))
             parts.clear()
-            state["links"] = 0
+            links = 0
 
     def add(text: str) -> None:
-        if text and not state["hidden"]:
+        nonlocal links
+        if text and not opened.hidden:
             parts.append(text)
-            if any(e.tag == "a" for e in opened):
-                state["links"] += len(text)
-
-    def end(depth: int) -> None:
-        state["hidden"] -= sum(e.tag in HIDDEN for e in opened[depth:])
-        del opened[depth:]
+            if opened.places["a"]:
+                links += len(text)
 
     at = 0
     while match := TAG.search(page, at):
@@ -112,22 +156,15 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in INLINE:
             close_block()
         if match[1]:
-            for depth in range(len(opened) - 1, -1, -1):
-                if opened[depth].tag == tag:
-                    end(depth)
-                    break
+            if opened.places[tag]:
+                opened.cut(opened.places[tag][-1])
             continue
         ended = ENDS.get(tag, set()) | ({"p"} if tag in BREAKS_P else set())
-        for depth in range(len(opened) - 1, -1, -1):
-            if opened[depth].tag in ended:
-                end(depth)
-                break
-            if opened[depth].tag not in INLINE:
-                break
+        if opened.blocks and opened.elements[opened.blocks[-1]].tag in ended:
+            opened.cut(opened.blocks[-1])
         if tag in VOID:
             continue
-        opened.append(_element(tag, match[3]))
-        state["hidden"] += tag in HIDDEN
+        opened.push(_element(tag, match[3]))
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
             at = close.start() if close else len(page)

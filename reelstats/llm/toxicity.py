@@ -24,7 +24,7 @@ SEPARATORS = r"[\x00-\x60\x7B-\x7F]+"
 WORDS = re.compile(rb"[^\x00-\x60\x7B-\x7F]+")
 # Characters of a word's beginning.
 STEM = 4
-# Documents with and without the first category that a fit draws, words that
+# Documents with and without the last category that a fit draws, words that
 # serve as features, and folds.
 PER_CLASS = 3_000
 VOCABULARY = 1_024
@@ -99,13 +99,13 @@ def train_chain(words: np.ndarray, labels: np.ndarray, folds: int = FOLDS) -> li
 def fit(documents: DataFrame, labels: DataFrame, categories: list[str], text: str = "text",
         per_class: int = PER_CLASS, vocabulary: int = VOCABULARY) -> Chain:
     """Fit a chain on about ``per_class`` documents with and as many without
-    the first category.
+    the last category, which all others feed.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category. Rows with a null
     category are left out. With fewer documents than folds every category
     scores a half.
     """
-    drawn = labelled_sample(documents, labels.withColumn("label", F.col(categories[0])), per_class, text)
+    drawn = labelled_sample(documents, labels.withColumn("label", F.col(categories[-1])), per_class, text)
     sample = stored(drawn.drop("label").join(labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"]),
                                              "doc_id"), "toxicity-sample")
     words = informative_words(sample, categories, vocabulary)
@@ -126,7 +126,8 @@ def fit(documents: DataFrame, labels: DataFrame, categories: list[str], text: st
 def with_categories(documents: DataFrame, chain: Chain, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Each document as the struct ``row`` with one probability per category.
 
-    Whole texts are read; null counts as empty. Categories are predicted in
+    Whole texts are read; null counts as empty. Repeated rows stay, each with
+    the same probabilities. Categories are predicted in
     the order of the chain, each from the words and the probabilities before.
     """
     places = {w: i for i, w in enumerate(chain.words)}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelstats.llm.common import stored
 from reelstats.session import ship_package
 
 CHUNK_BYTES = 1 << 20
@@ -67,14 +68,17 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     Of pages with equal payloads of ``least_bytes`` or more, those with the
     largest id hold the payload (``response``) and the others refer to it
     (``revisit``). Null payloads are empty, null urls are left out. A page
-    without an id gets a random record id and always holds its payload.
+    without an id gets a random record id and always holds its payload. Rows that
+    repeat an id give a record each. An empty table gives archives without records.
     """
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     records = pages.select(F.col(page_id).cast("string").alias("id"), F.col(page_id).alias("rank"), F.col(url).alias("url"),
                            body.alias("payload"), sha1_base32(body).alias("digest"))
-    holders = records.groupBy("digest").agg(F.max("rank").alias("holder"))
+    # stored, the holders are no aggregate on the join's key, so that Spark can split the pages of a frequent payload
+    holders = stored(records.groupBy("digest").agg(F.max("rank").alias("holder"), F.count(F.lit(1)).alias("pages"))
+                     .where("pages > 1").drop("pages"), "payload-holders")
     repeats = F.coalesce((F.col("rank") < F.col("holder")) & (F.octet_length("payload") >= least_bytes), F.lit(False))
-    found = records.join(holders, "digest").withColumn("repeats", repeats)
+    found = records.join(holders, "digest", "left").withColumn("repeats", repeats)
 
     size = F.octet_length("payload").cast("string")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"),

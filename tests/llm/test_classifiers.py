@@ -55,6 +55,22 @@ def test_chain_uses_earlier_categories():
     assert len(weights[1]) == len(weights[0]) + 1 and weights[1][-2] > 0
 
 
+def test_last_category_needs_those_before_it(spark):
+    """The last category holds for texts with one of two words but not both,
+    which no linear model of words can tell."""
+    texts = [(i, f"w{i % 5} {'alpha' if i % 2 else 'none'} {'bravo' if i // 2 % 2 else 'nil'}") for i in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    alpha, bravo = F.col("text").contains("alpha"), F.col("text").contains("bravo")
+    labels = documents.select("doc_id", (alpha & bravo).cast("int").alias("both"), (alpha != bravo).cast("int").alias("one"))
+
+    def right(categories):
+        found = toxicity.with_categories(documents, toxicity.fit(documents, labels, categories)).select("row.doc_id", "one")
+        return found.join(labels.withColumnRenamed("one", "is_one"), "doc_id").where("(one >= 0.5) = (is_one = 1)").count()
+
+    assert right(["both", "one"]) == 400
+    assert right(["one"]) < 350
+
+
 def test_toxic_texts_are_told_apart(spark):
     texts = [(i, f"word{'abcdefg'[i % 7]} plain talk {'you fool' if i % 3 == 0 else 'you there'}") for i in range(300)]
     documents = spark.createDataFrame(texts, "doc_id long, text string")
