@@ -43,8 +43,8 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME_PART = re.compile(r"[a-z]+")
 
-STEPS = 120
-PENALTY = 1e-3
+STEPS = 200
+PENALTY = 1e-4
 
 
 class Block(NamedTuple):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,23 @@ def test_page_text_without_surroundings():
     assert main_text.main_text("<p", main_text.train([])) == ""
 
 
+def test_unclosed_tags_take_linear_time():
+    started = time.process_time()
+    for piece in ("<div>x", "<b>x<p>y", "</b>x", "<a ", '<a x="', "<!-"):
+        main_text.blocks_of(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 60
+    assert [b.text for b in main_text.blocks_of("<p title='a>b' x=\">\">one<li>two<b>three</li> four <i")] == ["one", "twothree", "four"]
+
+
+def test_archives_of_an_empty_table_and_of_repeated_rows(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "u", "a", "x"), (1, "u", "a", "x"), (None, "u", "a", "x")],
+                                 "page_id long, url string, html string, digest string")
+    for name, part, kinds in (("none", rows.limit(0), []), ("repeated", rows, ["response"] * 3)):
+        warc.write_archives(part, os.path.join(scratch_dir, f"archives-{name}"))
+        found = warc.read_archives(spark, os.path.join(scratch_dir, f"archives-{name}"))
+        assert [r.record_type for r in found.collect()] == kinds
+
+
 def test_marked_text_is_found_again_in_every_page_row(spark):
     rows = spark.createDataFrame([(1, TRAINING[0], "x"), (2, None, "x")], "page_id long, html string, main_text string")
     found = main_text.with_main_text(rows, main_text.train(TRAINING)).collect()
