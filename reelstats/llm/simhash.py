@@ -1,12 +1,15 @@
 """Near duplicates: SimHash fingerprints linked through vantage-point trees.
 
-Distinct fingerprints are partitioned by their Hamming distance to vantage
-points, top-level nodes first: each side of a median distance becomes a
-subtree, and each leaf a shard of its own. Two fingerprints within ``radius``
-bits differ by at most ``radius`` in their distance to any vantage point, so a
-fingerprint also visits only the shards whose boundary lies that close. Inside
-a shard the same bound prunes rings of equal distance before fingerprints are
-compared. Links become groups by repeated star contraction.
+Fingerprints that differ by ``radius`` bits or fewer agree in at least one of
+``radius + 1`` blocks of bits. Each distinct fingerprint therefore goes to one
+shard per block, however many shards there are, and every close pair meets in
+one. Inside a shard fingerprints are partitioned by their Hamming distance to
+vantage points. Two within ``radius`` bits differ by at most ``radius`` in their
+distance to any point, so all rings of equal distance but the nearest are
+pruned before fingerprints are compared. A shard that many similar fingerprints
+make too large is split by the upper nodes of such a tree; fingerprints near a
+boundary also visit the part beyond it. Links become groups by repeated star
+contraction.
 """
 
 from __future__ import annotations
@@ -26,10 +29,10 @@ from reelstats.llm.common import map_texts, stored
 from reelstats.session import ship_package
 
 HASH_SEED = 42
-# Distinct fingerprints a shard of the tree is planned for.
-SHARD_SIZE = 32_768
-# Fingerprints drawn per planned shard to place vantage points and medians.
-SAMPLE_PER_SHARD = 256
+# Distinct fingerprints a shard is planned for; one of over twice as many is split.
+SHARD_SIZE = 16_384
+# Fingerprints drawn in all to place the vantage points that split large shards.
+TREE_SAMPLE = 100_000
 # Pairs compared at once inside a shard.
 BLOCK_PAIRS = 1 << 20
 
@@ -179,6 +182,45 @@ def link(values: np.ndarray, queries: np.ndarray, members: np.ndarray, radius: i
             groups.join(i[apart], j[apart])
 
 
+def block_shards(distinct: DataFrame, radius: int, shards: int) -> DataFrame:
+    """Each fingerprint once per block of bits, with the ``shard`` for the
+    block's value; there are ``shards`` for every block."""
+    width = 64 // (radius + 1)
+    blocks = [F.shiftrightunsigned("fingerprint", i * width) for i in range(radius + 1)]
+    blocks[:-1] = [b.bitwiseAND(F.lit((1 << width) - 1)) for b in blocks[:-1]]
+    places = [F.pmod(F.xxhash64(b), F.lit(shards)) + i * shards for i, b in enumerate(blocks)]
+    return distinct.select("fingerprint", F.explode(F.array(*places)).alias("shard"))
+
+
+def split_large_shards(placed: DataFrame, radius: int) -> DataFrame:
+    """Add the ``part`` of its shard to each fingerprint, and whether it is at
+    ``home`` there or visits from beyond a boundary.
+
+    Only shards of over twice ``SHARD_SIZE`` have several parts. The driver gets
+    their sizes and about ``TREE_SAMPLE`` of their fingerprints.
+    """
+    sizes = placed.groupBy("shard").count().where(F.col("count") > 2 * SHARD_SIZE)
+    large = {r["shard"]: r["count"] for r in sizes.collect()}
+    if not large:
+        return placed.select("shard", F.lit(0).cast("long").alias("part"), "fingerprint", F.lit(True).alias("home"))
+    share = min(1.0, TREE_SAMPLE / sum(large.values()))
+    of_large = placed.join(F.broadcast(placed.sparkSession.createDataFrame([(k,) for k in large], "shard long")), "shard")
+    drawn = of_large.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_003)) < share * 1_000_003).toPandas()
+    trees = {shard: plan_tree(np.sort(found["fingerprint"].to_numpy(dtype=np.int64)).view(np.uint64), -(-large[shard] // SHARD_SIZE))
+             for shard, found in drawn.groupby("shard")}
+
+    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            split = frame["shard"].isin(trees.keys())
+            yield frame[~split].assign(part=0, home=True)
+            for shard, found in frame[split].groupby("shard"):
+                values = found["fingerprint"].to_numpy(dtype=np.int64)
+                at, part, home = shards_of(values.view(np.uint64), trees[shard], radius)
+                yield pd.DataFrame({"shard": shard, "part": part, "fingerprint": values[at], "home": home})
+
+    return placed.mapInPandas(spread, "shard bigint, part bigint, fingerprint bigint, home boolean")
+
+
 def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     """Links that connect all fingerprints within ``radius`` bits.
 
@@ -186,18 +228,11 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     with a > b that join the same groups as all close pairs would, at most one
     pair per fingerprint and shard.
     """
-    ship_package(distinct.sparkSession)
-    count = distinct.count()
-    shards = -(-count // SHARD_SIZE) or 1
-    drawn = (distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint"))
-             .limit(SAMPLE_PER_SHARD * shards).toPandas() if shards > 1 else pd.DataFrame({"fingerprint": []}))
-    nodes = plan_tree(drawn["fingerprint"].to_numpy(dtype=np.int64).view(np.uint64), shards)
-
-    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            values = frame["fingerprint"].to_numpy(dtype=np.int64)
-            at, shard, home = shards_of(values.view(np.uint64), nodes, radius)
-            yield pd.DataFrame({"shard": shard, "fingerprint": values[at], "home": home})
+    spark = distinct.sparkSession
+    ship_package(spark)
+    at_once = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(-(-distinct.count() // SHARD_SIZE), -(-at_once // (radius + 1)))
+    placed = split_large_shards(block_shards(distinct, radius, shards), radius)
 
     def connect(frame: pd.DataFrame) -> pd.DataFrame:
         signed = frame["fingerprint"].to_numpy(dtype=np.int64)
@@ -208,8 +243,7 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
         linked = groups.parent != np.arange(len(signed))
         return pd.DataFrame({"a": signed[linked], "b": signed[groups.parent[linked]]})
 
-    placed = distinct.select("fingerprint").mapInPandas(spread, "shard bigint, fingerprint bigint, home boolean")
-    return placed.groupBy("shard").applyInPandas(connect, "a bigint, b bigint").distinct()
+    return placed.groupBy("shard", "part").applyInPandas(connect, "a bigint, b bigint").distinct()
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
