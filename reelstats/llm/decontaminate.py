@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.common import map_texts
+from reelstats.llm.common import map_texts, stored
 
 WINDOW = 10
-# Documents indexed together.
-SHARD_ROWS = 2_048
+# Text that one index covers. A single longer text has an index of its own.
+SHARD_BYTES = 4 << 20
 # Every so manieth suffix position is kept.
 SAMPLE_EVERY = 16
 # Benchmark text searched for in one pass over the documents.
@@ -215,7 +215,8 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     ``spans`` (merged runs of words that lie in an occurrence of a phrase;
     ``start`` and ``end`` count words) and ``items`` (ids of the items found).
     Texts without words have no hits. A large benchmark is searched for in
-    several passes of about ``PASS_BYTES``, so that no task holds all of it.
+    several passes of about ``PASS_BYTES``, each stored before the next, so that
+    no task holds all of it.
     """
     known = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).where(F.length("text") > 0)
     passes = max(1, -(-(known.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_BYTES))
@@ -227,10 +228,11 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
         part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         phrases = phrases_of([(r.item_id, bytes(r.text)) for r in part.collect()], window)
         return map_texts(rows, column, fields, lambda: lambda texts: list(find_phrases(texts, phrases)), keep,
-                         SHARD_ROWS)
+                         slice_bytes=SHARD_BYTES)
 
     found = one_pass(documents, text, 0, keep_text or passes > 1)
     for number in range(1, passes):
+        found = stored(found, "benchmark-pass")
         more = one_pass(found.select(F.struct("*").alias("before"), F.col(f"row.{text}").alias("text")), "text", number, False)
         row = F.col("row.before.row")
         last = number == passes - 1 and not keep_text
