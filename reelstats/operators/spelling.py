@@ -55,8 +55,9 @@ def near_equal_titles(movies: DataFrame) -> DataFrame:
              .select(F.col("title").alias("longer"),
                      _key(length - F.col("m.longer"), F.col("p.first"), F.col("p.second"), F.col("m.first"), F.col("m.second"))
                      .alias("key"))
-             .where(F.col("key").isNotNull()).distinct())
+             .where(F.col("key").isNotNull()))
     edits = F.levenshtein("shorter", "longer", MAX_EDITS)
-    return (kept.join(moved, "key").where((F.col("shorter") != F.col("longer")) & (edits >= 0))
+    # keys take far more room than the titles they come from, so neither side may be sent whole to every task
+    return (kept.join(moved.hint("merge"), "key").where((F.col("shorter") != F.col("longer")) & (edits >= 0))
             .select(F.least("shorter", "longer").alias("title"), F.greatest("shorter", "longer").alias("other_title"),
                     edits.alias("edits")).distinct())

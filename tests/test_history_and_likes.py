@@ -101,6 +101,14 @@ def test_all_titles_within_two_edits_are_found(spark):
     assert found == sorted(expected, key=str)
 
 
+def test_keys_of_titles_are_not_sent_whole_to_every_task(spark, scratch_dir):
+    path = f"{scratch_dir}/test-few-titles"  # a stored table, so that Spark knows how small it is
+    spark.createDataFrame([("Crash (1999)",), ("Crash (1998)",)], "title string").write.parquet(path)
+    found = spelling.near_equal_titles(spark.read.parquet(path))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found) == [("Crash (1998)", "Crash (1999)", 1)]
+
+
 @pytest.fixture(scope="module")
 def liked_titles() -> dict[str, set[int]]:
     """Made-up likers: titles of very different popularity, with ties."""
