@@ -14,16 +14,19 @@ text exactly.
 from __future__ import annotations
 
 import re
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.common import SLICE_ROWS, Known, map_texts, stored
+from reelstats.llm.common import Known, map_texts, stored
 from reelstats.session import ship_package
 
 BLANK = "▁"  # stands for a blank inside pieces
@@ -34,6 +37,8 @@ CHUNK_CHARS = 65_536
 BLOCK_BYTES = 1 << 20
 REMEMBERED_IDS = 524_288
 TOGETHER_CHARS = 64
+# Different words that are encoded together while scores are counted.
+COUNTED_WORDS = 65_536
 # Odd multipliers that hash pieces and spread the hashes.
 HASH_BASE = 0x9E3779B97F4A7C15
 HASH_MIX = 0xD6E8FEB86659FD93
@@ -76,31 +81,49 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(scored, byte_ids, decoded, max(map(len, scored), default=1), worst - UNKNOWN_COST)
 
 
-def count_scores(documents: DataFrame, model_file: str, sample: int = 2000, text: str = "text") -> Vocabulary:
+def _separable(vocabulary: Vocabulary) -> bool:
+    """Whether no piece reaches from a letter into a following blank; then words
+    can be encoded one by one."""
+    return not any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in vocabulary.scored)
+
+
+def count_scores(documents: DataFrame, model_file: str, text: str = "text") -> Vocabulary:
     """The vocabulary of a model, scored by how often its own encoder uses each piece.
 
     A byte-pair model ranks its pieces but doesn't score them, and sums of ranks
     favour odd pieces. The logarithm of a piece's share is a score that adds up.
-    It is counted on about ``sample`` texts, drawn by a hash, so the same table
-    gives the same scores. Keep the result where other texts should be encoded
-    alike; decoding doesn't depend on it. Without texts all pieces score the same.
+    It is counted on all texts, so the same texts give the same scores. Keep the
+    result where other texts should be encoded alike; decoding doesn't depend on
+    it. Without texts all pieces score the same.
     """
     vocabulary = load_vocabulary(model_file)
     with open(model_file, "rb") as file:
         model = file.read()
-    texts = documents.select(F.col(text).alias("text")).dropna()
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * sample / max(texts.count(), 1))
-
-    def used(frames):
-        encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for frame in frames:
-            for start in range(0, len(frame), SLICE_ROWS):
-                ids = encoder.encode(frame["text"][start:start + SLICE_ROWS].tolist(), num_threads=1)
-                ids, counts = np.unique(np.concatenate([np.array(x, np.int64) for x in ids]), return_counts=True)
-                yield pd.DataFrame({"id": ids, "uses": counts})
+    separable, size = _separable(vocabulary), len(vocabulary.decoded)
+
+    def used(batches):
+        encoder, uses = sentencepiece.SentencePieceProcessor(model_proto=model), np.zeros(size)
+        for batch in batches:
+            words = batch.column(0)
+            if separable:
+                # cut at the first blank after each word, which the encoder puts
+                # back before the next; no UTF-8 text has the byte FF
+                cut = pc.replace_substring_regex(words, pattern="([^ ]) ( *)", replacement=b"\\1\xff\\2")
+                words = pc.split_pattern(cut, pattern=b"\xff").flatten()
+            words, times = words.value_counts().flatten()
+            for start in range(0, len(words), COUNTED_WORDS):
+                found = encoder.encode(words.slice(start, COUNTED_WORDS).cast(pa.string()).to_pylist(), num_threads=1)
+                # nothing is found in a text's last blank, which is a piece too
+                found = [ids or [encoder.piece_to_id(BLANK)] for ids in found]
+                lengths = np.fromiter(map(len, found), np.int64, len(found))
+                ids = np.fromiter(chain.from_iterable(found), np.int64, lengths.sum())
+                uses += np.bincount(ids, np.repeat(times.slice(start, COUNTED_WORDS).to_numpy(), lengths), size)
+        ids = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(uses[ids].astype(np.int64))], names=["id", "uses"])
 
     ship_package(documents.sparkSession)
-    uses = drawn.mapInPandas(used, "id long, uses long").groupBy("id").agg(F.sum("uses")).collect()  # one row a piece
+    uses = (documents.where(F.col(text) != "").select(F.col(text).cast("binary")).mapInArrow(used, "id long, uses long")
+            .groupBy("id").agg(F.sum("uses")).collect())  # one row a piece
     counts = np.full(len(vocabulary.decoded), RARE)
     for piece, n in uses:
         counts[piece] += n
@@ -114,10 +137,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        # A piece never reaches from a letter into a following blank, if the
-        # vocabulary is so; then words can be solved one by one.
-        crosses = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in vocabulary.scored)
-        self.words = re.compile(r"[\s\S]+" if crosses else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+        self.words = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+" if _separable(vocabulary) else r"[\s\S]+")
         self.known = Known(np.int32)
         self.byte_ids = np.array(vocabulary.byte_ids)
         # what each id adds to a sum; a character written as bytes counts once,

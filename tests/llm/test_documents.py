@@ -248,3 +248,18 @@ def test_counted_scores_use_about_as_few_pieces_as_the_model(spark):
     ours = sum(len(x) for x in pieces.Encoder(counted).encode([pieces.marked(t) for t in texts[:2]]))
     assert ours <= sum(map(len, model.encode(texts[:2])))
     assert pieces.count_scores(documents(spark, texts[:1]), file).decoded == counted.decoded
+
+
+def test_scores_are_counted_on_every_text(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    draw = random.Random(2)
+    words = ["the", "é", "\n", "", "", "committee", "a\tb", "🎬x", "ab12"]
+    # made-up texts, with runs of blanks at all places
+    texts = [" ".join(draw.choices(words, k=draw.randrange(9))) for _ in range(5000)]
+    uses = np.full(len(model), pieces.RARE)
+    for ids in model.encode(texts):
+        np.add.at(uses, ids, 1)
+    counted = pieces.count_scores(documents(spark, [*texts, None]), file)
+    for score, i in counted.scored.values():
+        assert score == pytest.approx(np.log(uses[i] / uses.sum()))
