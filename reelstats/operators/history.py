@@ -1,10 +1,9 @@
 """What was known at an earlier time: ratings before a rating, the cohort of each year.
 
 Running totals over a key are taken in steps, so that no window sorts all
-ratings of a hot movie or a busy rater. Ratings are summed per key and second
-first, with partial aggregation before the shuffle. A window then runs over the
-days of a key, and another over the seconds of one day. A day has at most 86,400
-seconds, however many ratings fall into it.
+ratings of a hot movie or a busy rater. One window runs over the ratings of a
+key and period of 30 days. What came in earlier periods is added to it, from
+the sums of each period.
 """
 
 from __future__ import annotations
@@ -14,33 +13,27 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.stats import mean_from_sum, tenths
 from reelstats.functions.time import strict_epoch_seconds
-from reelstats.sources.tables import stored_once
 
 DAY_SECONDS = 86_400
-TOTALS = ("rows", "rating_tenths", "rated")
+PERIOD_SECONDS = 30 * DAY_SECONDS
 
 
-def _before(name: str, keys: list[str], order: str) -> Column:
-    """Sum of ``name`` over the rows of the same ``keys`` that come before."""
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(name).over(w), F.lit(0))
+def with_totals_before(timed: DataFrame, totals: DataFrame, key: str, name: str) -> DataFrame:
+    """``timed`` with the number and exact mean of the ratings of the same ``key``
+    in all strictly earlier seconds, as ``<name>_prior_ratings`` and ``<name>_prior_mean``.
 
-
-def totals_before(ratings: DataFrame, key: str) -> DataFrame:
-    """For each ``key`` and second with a rating: rows, sum of rating tenths and
-    non-null ratings of all strictly earlier seconds.
-
-    ``ratings`` has the submit time as ``second``; rows without one are left out.
+    ``timed`` has the submit time as ``second`` and ``period``. ``totals`` has the
+    ratings that count. A row without a key gets nulls.
     """
-    per_second = (ratings.where(F.col("second").isNotNull()).groupBy(key, "second")
-                  .agg(F.count(F.lit(1)).alias("rows"), F.sum(tenths("rating")).alias("rating_tenths"),
-                       F.count("rating").alias("rated"))
-                  .withColumn("day", F.floor(F.col("second") / DAY_SECONDS)))
-    earlier_days = (per_second.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in TOTALS])
-                    .select(key, "day", *[_before(c, [key], "day").alias(f"earlier_{c}") for c in TOTALS]))
-    same_day = per_second.select(key, "day", "second", *[_before(c, [key, "day"], "second").alias(c) for c in TOTALS])
-    return same_day.join(earlier_days, [key, "day"]).select(
-        key, "second", *[(F.col(c) + F.col(f"earlier_{c}")).alias(c) for c in TOTALS])
+    parts = {"rows": F.count(F.lit(1)), "tenths": F.sum(tenths("rating")), "rated": F.count("rating")}
+    earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = (totals.groupBy(key, "period").agg(*[part.alias(c) for c, part in parts.items()])
+               .select(key, "period", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in parts]))
+    within = Window.partitionBy(key, "period").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    found = (timed.select("*", *[F.coalesce(part.over(within), F.lit(0)).alias(c) for c, part in parts.items()])
+             .join(periods, [key, "period"], "left"))
+    rows, total, rated = (F.col(c) + F.col(f"earlier_{c}") for c in parts)
+    return found.select(*timed.columns, rows.alias(f"{name}_prior_ratings"), mean_from_sum(total, rated).alias(f"{name}_prior_mean"))
 
 
 def with_history(ratings: DataFrame) -> DataFrame:
@@ -48,18 +41,16 @@ def with_history(ratings: DataFrame) -> DataFrame:
     movie and of its rater.
 
     Ratings of the same second don't count for one another. A rating without a
-    submit time has no history and counts for no other. The totals are stored
-    before they meet the ratings again, so that Spark sees their size and can
-    split a crowded second.
+    submit time has no history and counts for no other. All ratings are shuffled
+    once for each of the two keys.
     """
-    timed = ratings.withColumn("second", strict_epoch_seconds("submit_time_epoch"))
-    found = timed
-    for key, name in (("movie_id", "movie"), ("user_id", "user")):
-        totals = stored_once(totals_before(timed, key), f"{name}-totals")
-        found = found.join(totals.select(
-            key, "second", F.col("rows").alias(f"{name}_prior_ratings"),
-            mean_from_sum("rating_tenths", "rated").alias(f"{name}_prior_mean")), [key, "second"], "left")
-    return found.select(*ratings.columns, "movie_prior_ratings", "movie_prior_mean", "user_prior_ratings", "user_prior_mean")
+    second = strict_epoch_seconds("submit_time_epoch")
+    timed = (ratings.withColumn("second", second).where(F.col("second").isNotNull())
+             .withColumn("period", F.floor(F.col("second") / PERIOD_SECONDS)))
+    found = with_totals_before(with_totals_before(timed, timed, "user_id", "user"), timed, "movie_id", "movie")
+    history = ["movie_prior_ratings", "movie_prior_mean", "user_prior_ratings", "user_prior_mean"]
+    untimed = ratings.where(second.isNull()).select("*", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in history])
+    return found.select(*ratings.columns, *history).unionByName(untimed)
 
 
 def cohort_changes(yearly: DataFrame, fraction: float) -> DataFrame:

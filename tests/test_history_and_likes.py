@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -39,6 +40,27 @@ def test_history_across_days_and_within_a_second(spark):
         (1, 7, str(3 * day + 5), 4, 2.0, 2, 3.0), (1, 8, "-5", 0, None, 0, None), (1, 7, None, None, None, None, None)], key=str)
 
 
+def test_history_over_months_needs_no_stored_totals(spark, scratch_dir):
+    draw, stored = random.Random(3), f"{scratch_dir}/reelstats"
+    # made-up ratings in a few seconds of several months, around 1970 too
+    times = [m * history.PERIOD_SECONDS + s for m in (-2, -1, 0, 1, 5) for s in (-1, 0, 1)]
+    rows = [(draw.randrange(4), draw.randrange(3), draw.choice([None, 0.5, 3.0, 4.5]), draw.choice(times)) for _ in range(300)]
+    before = set(os.listdir(stored)) if os.path.isdir(stored) else set()
+    found = history.with_history(ratings(spark, rows)).collect()
+    assert (set(os.listdir(stored)) if os.path.isdir(stored) else set()) == before
+
+    def prior(key: int, value: int, time: int) -> tuple:
+        earlier = [r[2] for r in rows if r[key] == value and r[3] < time]
+        rated = [x for x in earlier if x is not None]
+        return len(earlier), sum(rated) / len(rated) if rated else None
+
+    assert len(found) == len(rows)
+    for r in found:
+        time = int(r.submit_time_epoch)
+        assert (r.movie_prior_ratings, r.movie_prior_mean) == prior(1, r.movie_id, time)
+        assert (r.user_prior_ratings, r.user_prior_mean) == prior(0, r.user_id, time)
+
+
 def test_a_title_leaves_the_cohort_and_enters_again(spark):
     yearly = [("a", 2000, 5), ("b", 2000, 1), ("b", 2002, 9), ("a", 2005, 20)]
     found = rows_of(history.cohort_changes(spark.createDataFrame(yearly, "title string, submit_year int, rows long"), 0.9))
