@@ -20,8 +20,12 @@ VALID_RATINGS = [x / 2 for x in range(1, 11)]
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row (all columns equal, NULL equal to NULL)."""
-    return df.distinct()
+    """One row per distinct row (all columns equal, NULL equal to NULL).
+
+    Rows are shuffled before they are compared: few repeat within one input
+    split, whose distinct rows would all be held in memory.
+    """
+    return df.repartition(*df.columns).distinct()
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -186,3 +187,10 @@ def test_share_shift_matches_brute_force(spark):
             assert (shift is None) == (share is None)
             if share is not None:
                 assert abs(shift - (share - r.share_all)) < 1e-12
+
+
+@pytest.mark.parametrize("job", [Q.dedup_rows])
+def test_rows_are_shuffled_before_they_are_aggregated(spark, job):
+    ratings = spark.read.schema(RATINGS).parquet(f"{data_dir('sf0.001')}/ratings.parquet")
+    plan = job(ratings)._jdf.queryExecution().executedPlan().toString()  # the source comes last
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
