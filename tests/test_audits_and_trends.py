@@ -18,7 +18,7 @@ from reelstats.operators.activity import rater_retention
 from reelstats.operators import tags as TG
 from reelstats.operators import titles as T
 from reelstats.operators.ranking import rank_by_count
-from reelstats.plans import cohort
+from reelstats.plans import activity, cohort
 from reelstats.sources.schemas import MOVIE_LIST, RATINGS
 
 # Made-up catalogue rows: pairs that differ only in form, near misses and odd rows.
@@ -194,3 +194,14 @@ def test_rows_are_shuffled_before_they_are_aggregated(spark, job):
     ratings = spark.read.schema(RATINGS).parquet(f"{data_dir('sf0.001')}/ratings.parquet")
     plan = job(ratings)._jdf.queryExecution().executedPlan().toString()  # the source comes last
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_checked_ratings_are_written_by_small_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "20000")
+    try:
+        activity.ratings_validation_quarantine(spark, data_dir("sf0.01"))
+    finally:
+        spark.conf.unset(size)
+    clean = activity.clean_ratings(spark, data_dir("sf0.01"))
+    assert spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet").rdd.getNumPartitions() < len(clean.inputFiles())
