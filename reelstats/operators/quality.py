@@ -29,8 +29,11 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row per group of identical rows with two or more members, plus ``copies``."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per group of identical rows with two or more members, plus ``copies``.
+
+    Shuffled first, as in :func:`dedup_rows`.
+    """
+    return (df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -189,7 +189,7 @@ def test_share_shift_matches_brute_force(spark):
                 assert abs(shift - (share - r.share_all)) < 1e-12
 
 
-@pytest.mark.parametrize("job", [Q.dedup_rows])
+@pytest.mark.parametrize("job", [Q.dedup_rows, Q.duplicate_rows])
 def test_rows_are_shuffled_before_they_are_aggregated(spark, job):
     ratings = spark.read.schema(RATINGS).parquet(f"{data_dir('sf0.001')}/ratings.parquet")
     plan = job(ratings)._jdf.queryExecution().executedPlan().toString()  # the source comes last
