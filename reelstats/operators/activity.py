@@ -18,8 +18,13 @@ from reelstats.operators.titles import movie_rating_parts
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
-    """Per user: rows, distinct movies, exact mean rating, first and last submit time."""
-    timed = ratings.withColumn("submit_time", epoch_text_to_utc("submit_time_epoch"))
+    """Per user: rows, distinct movies, exact mean rating, first and last submit time.
+
+    Rows are shuffled by user and movie before they are counted: few pairs repeat
+    within one input split, whose pairs would all be held in memory.
+    """
+    timed = (ratings.repartition("user_id", "movie_id")
+             .withColumn("submit_time", epoch_text_to_utc("submit_time_epoch")))
     return timed.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct("movie_id").alias("movies"),

@@ -14,7 +14,7 @@ from conftest import data_dir
 from reelstats.functions.text import title_name_key
 from reelstats.operators import genome as GN
 from reelstats.operators import quality as Q
-from reelstats.operators.activity import rater_retention
+from reelstats.operators.activity import rater_retention, user_activity
 from reelstats.operators import tags as TG
 from reelstats.operators import titles as T
 from reelstats.operators.ranking import rank_by_count
@@ -189,7 +189,7 @@ def test_share_shift_matches_brute_force(spark):
                 assert abs(shift - (share - r.share_all)) < 1e-12
 
 
-@pytest.mark.parametrize("job", [Q.dedup_rows, Q.duplicate_rows])
+@pytest.mark.parametrize("job", [Q.dedup_rows, Q.duplicate_rows, user_activity])
 def test_rows_are_shuffled_before_they_are_aggregated(spark, job):
     ratings = spark.read.schema(RATINGS).parquet(f"{data_dir('sf0.001')}/ratings.parquet")
     plan = job(ratings)._jdf.queryExecution().executedPlan().toString()  # the source comes last
