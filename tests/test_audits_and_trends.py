@@ -191,17 +191,23 @@ def test_share_shift_matches_brute_force(spark):
 
 @pytest.mark.parametrize("job", [Q.dedup_rows, Q.duplicate_rows, user_activity])
 def test_rows_are_shuffled_before_they_are_aggregated(spark, job):
-    ratings = spark.read.schema(RATINGS).parquet(f"{data_dir('sf0.001')}/ratings.parquet")
+    ratings = spark.range(9).selectExpr("id AS user_id", "id AS movie_id", "cast(id % 5 AS decimal(2,1)) AS rating",
+                                        "string(id) AS submit_time_epoch")
     plan = job(ratings)._jdf.queryExecution().executedPlan().toString()  # the source comes last
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
 
 
-def test_checked_ratings_are_written_by_small_tasks(spark):
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    spark.conf.set(size, "20000")
+def test_checked_ratings_are_written_by_small_tasks(spark, tmp_path):
+    # made-up ratings in one small file, which one task reads
+    ratings = spark.range(20_000).selectExpr("id AS user_id", "id % 7 AS movie_id", "cast(id % 5 + 0.5 AS decimal(2,1)) AS rating",
+                                             "string(id) AS submit_time_epoch")
+    ratings.coalesce(1).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([(i, "A film", "Drama") for i in range(6)], MOVIE_LIST).write.parquet(f"{tmp_path}/movie_list.parquet")
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # off, since this table is small
+    spark.conf.set(merged, "false")
     try:
-        activity.ratings_validation_quarantine(spark, data_dir("sf0.01"))
+        failing = activity.ratings_validation_quarantine(spark, str(tmp_path))
     finally:
-        spark.conf.unset(size)
-    clean = activity.clean_ratings(spark, data_dir("sf0.01"))
-    assert spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet").rdd.getNumPartitions() < len(clean.inputFiles())
+        spark.conf.set(merged, "true")
+    clean = activity.clean_ratings(spark, str(tmp_path))
+    assert clean.count() + failing.count() == 20_000 and len(clean.inputFiles()) > 2
