@@ -160,6 +160,16 @@ def test_also_liked_equals_all_pairs(spark, liked_titles, monkeypatch, most_like
     assert set(found) == expected_neighbours(liked_titles, 3)
 
 
+def test_titles_only_go_to_blocks_with_a_common_liker(spark):
+    # made-up likers: 40 titles of one liker each, and two users who like two titles
+    liked = [(f"t{i}", i) for i in range(40)] + [("t1", 100), ("t2", 100), ("t3", 101), ("t43", 101)]
+    frame = spark.createDataFrame(liked, "title string, user_id long")
+    titles = spark.createDataFrame([(f"t{i}", 1, i) for i in range(44)], "title string, likers long, number int")
+    sent = likes.users_by_block(frame, titles, 40, 1 << 20).collect()
+    # titles 3 and 43 share a block, which gets their liker once
+    assert len(sent) == 43 and sum(len(r.titles) for r in sent) == 46
+
+
 def test_closeness_equals_a_long_walk(spark, liked_titles):
     pairs = [r[:2] + r[3:4] for r in expected_neighbours(liked_titles, 2)]
     # a chain at the end of which titles are hardly ever reached, and two titles that never are
