@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 from collections import defaultdict
@@ -189,3 +190,12 @@ def test_closeness_equals_a_long_walk(spark, liked_titles):
     assert sum(found.values()) == pytest.approx(1)
     for name, share in expected.items():
         assert found[name] == pytest.approx(share, rel=1e-3)
+
+
+def test_a_walk_moves_numbers_not_titles(spark, scratch_dir):
+    before = set(glob.glob(f"{scratch_dir}/reelstats/walk*"))
+    edges = likes.neighbour_edges(spark.createDataFrame([("a", "b", 0.5)], "title string, other_title string, similarity double"))
+    assert {r.title for r in likes.closeness(edges, "a").collect()} == {"a", "b"}
+    walked = [spark.read.parquet(p).schema["title"].dataType.typeName() for p in
+              set(glob.glob(f"{scratch_dir}/reelstats/walk*")) - before]
+    assert len(walked) >= 3 and set(walked) == {"integer"}
