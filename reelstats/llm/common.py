@@ -130,24 +130,26 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int,
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3,
-                 steps: int = 300) -> np.ndarray:
+                 steps: int = 300, times: np.ndarray | None = None) -> np.ndarray:
     """Weights of an L2-penalised logistic regression, the intercept last.
 
-    Accelerated gradient descent; ``features`` should be of similar scale.
+    Accelerated gradient descent; ``features`` should be of similar scale. A row
+    counts as often as ``times`` says, once by default.
     """
+    share = np.full(len(labels), 1 / len(labels)) if times is None else times / times.sum()
     x = np.column_stack([features, np.ones(len(features))]).astype(np.float64)
     pull = np.full(x.shape[1], penalty)
     pull[-1] = 0
     # the largest eigenvalue of the Gram matrix bounds the curvature
     probe = np.ones(x.shape[1])
     for _ in range(20):
-        probe = x.T @ (x @ probe)
+        probe = x.T @ (share * (x @ probe))
         size = np.linalg.norm(probe)
         probe /= size
-    rate = 1 / (size / len(x) / 4 + penalty)
+    rate = 1 / (size / 4 + penalty)
     weights = ahead = np.zeros(x.shape[1])
     for step in range(steps):
-        slope = x.T @ (sigmoid(x @ ahead) - labels) / len(x) + pull * ahead
+        slope = x.T @ (share * (sigmoid(x @ ahead) - labels)) + pull * ahead
         moved = ahead - rate * slope
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved

@@ -1,7 +1,8 @@
 """Text quality by compression against good and bad text.
 
-Two zstandard dictionaries are built from labelled text, one from good and one
-from bad documents. A text that is written like the good ones compresses
+Two zstandard dictionaries are built from all labelled text, one from good and
+one from bad documents. Text of bounded size gives one dictionary, and many
+dictionaries are combined by training on their contents. A text that is written like the good ones compresses
 better with the good dictionary. The difference of the two compressed sizes,
 divided by their sum, becomes a probability by logistic calibration on labelled
 documents that the dictionaries have not seen. Text that repeats itself hides
@@ -13,22 +14,23 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.common import fit_logistic, labelled_sample, map_texts, sigmoid, stored
+from reelstats.llm.common import fit_logistic, map_texts, sigmoid
+from reelstats.session import ship_package
 
 # Texts are compressed in blocks of this many bytes, so that the dictionary
 # counts as much at the end of a long text as at its beginning.
 BLOCK_BYTES = 1024
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
-# Labelled documents of each class that a fit draws, and blocks of their text
-# that go into a dictionary.
-PER_CLASS = 4_000
+# Blocks that are trained on together, and the shortest that say anything.
 BLOCKS = 6_000
+LEAST_BYTES = 16
 # A block of a few bytes grows when compressed; more than this says nothing.
 MOST_RATIO = 2.0
 
@@ -78,35 +80,61 @@ def _dictionary(blocks: list[bytes]) -> bytes:
         return b"".join(blocks)[-DICTIONARY_BYTES:]
 
 
-def fit(documents: DataFrame, labels: DataFrame, text: str = "text",
-        per_class: int = PER_CLASS) -> QualityModel:
-    """Fit on a sample of about ``per_class`` documents of each label.
+def _learned(documents: DataFrame, text: str, together: int) -> bytes:
+    """A dictionary of all ``documents``, trained on about ``together`` blocks in each task.
 
-    ``labels`` has ``doc_id`` and ``label`` (1 good, 0 bad). Two thirds of the
-    sample give the dictionaries, the rest the calibration. Without documents
-    of both labels every text scores the share of good ones, or a half.
+    The dictionaries of the tasks are cut into blocks and trained on in turn, until one is left.
     """
-    sample = stored(labelled_sample(documents, labels, per_class, text), "quality-sample")
+    pieces = DICTIONARY_BYTES // BLOCK_BYTES
+    if together < 2 * pieces:
+        raise ValueError(f"at least {2 * pieces} blocks must be trained on together, the contents of two dictionaries")
+    size = F.ceil(F.octet_length(text) / BLOCK_BYTES).cast("int")
+    count = documents.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    cut = F.transform(F.sequence(F.lit(0), size - 1),
+                      lambda i: F.substring(F.col(text).cast("binary"), i * BLOCK_BYTES + 1, F.lit(BLOCK_BYTES)))
+    blocks = (documents.where(F.octet_length(text) > 0).select(F.xxhash64("doc_id").alias("origin"), F.explode(cut).alias("block"))
+              .where(F.octet_length("block") >= LEAST_BYTES))
+
+    def train(frame: pd.DataFrame) -> pd.DataFrame:
+        found = blocks_of(_dictionary(frame.sort_values("place")["block"].tolist()))
+        return pd.DataFrame({"origin": frame["part"].iloc[0], "number": range(len(found)), "block": found})
+
+    ship_package(documents.sparkSession)
+    while True:
+        parts = max(1, -(-count // together))
+        # equal blocks of many documents are dealt over all parts
+        part = F.pmod(F.xxhash64("origin", "block"), F.lit(parts))
+        blocks = (blocks.select(part.alias("part"), F.xxhash64("block").alias("place"), "block")
+                  .groupBy("part").applyInPandas(train, "origin long, number int, block binary"))
+        if parts == 1:
+            return b"".join(bytes(r.block) for r in sorted(blocks.collect(), key=lambda r: r.number))
+        count = parts * pieces
+
+
+def fit(documents: DataFrame, labels: DataFrame, text: str = "text", together: int = BLOCKS) -> QualityModel:
+    """Fit on all labelled documents.
+
+    ``labels`` has ``doc_id`` and ``label`` (1 good, 0 bad); null labels are left
+    out. Two thirds of the documents give the dictionaries, the rest the
+    calibration. A task trains on about ``together`` blocks of text. Without
+    documents of both labels every text scores the share of good ones, or a half.
+    """
+    known = labels.select("doc_id", "label").dropna().distinct()
     for_blocks = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(3)) > 0
-
-    def cut():
-        return lambda texts: [[blocks_of(t or b"") for t in texts]]
-
-    blocks = (map_texts(sample.where(for_blocks), "text",
-                        [T.StructField("blocks", T.ArrayType(T.BinaryType()))], cut, keep_text=False)
-              .select("row.label", F.explode("blocks").alias("block")).where(F.length("block") >= 16))
-    drawn = [[bytes(r.block) for r in blocks.where(F.col("label") == label)
-              .orderBy(F.xxhash64("block")).limit(BLOCKS).select("block").collect()] for label in (0, 1)]
-    bad, good = (_dictionary(b) for b in drawn)
-
-    measured = (_with_measures(sample.where(~for_blocks), "text", bad, good, keep_text=False)
-                .select("row.label", "difference", "ratio").toPandas())
-    label = measured["label"].to_numpy(dtype=float)
+    texts = documents.select("doc_id", F.col(text).alias("text"))
+    bad, good = (_learned(texts.where(for_blocks).join(known.where(F.col("label") == label), "doc_id"), "text", together)
+                 for label in (0, 1))
+
+    # rounded, so that there are few different measures however many documents there are
+    measured = (_with_measures(texts.where(~for_blocks).join(known, "doc_id"), "text", bad, good, keep_text=False)
+                .groupBy("row.label", F.round("difference", 4).alias("difference"), F.round("ratio", 2).alias("ratio"))
+                .agg(F.count(F.lit(1)).alias("times")).orderBy("label", "difference", "ratio").toPandas())
+    label, times = measured["label"].to_numpy(dtype=float), measured["times"].to_numpy(dtype=float)
     if len(set(label)) < 2:
-        share = label.mean() if len(label) else 0.5
+        share = np.average(label, weights=times) if len(label) else 0.5
         odds = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
         return QualityModel(bad, good, (0.0,) * 5 + (odds,))
-    weights = fit_logistic(_terms(measured["difference"], measured["ratio"]), label, penalty=1e-5, steps=5_000)
+    weights = fit_logistic(_terms(measured["difference"], measured["ratio"]), label, penalty=1e-5, steps=5_000, times=times)
     return QualityModel(bad, good, tuple(weights))
 
 

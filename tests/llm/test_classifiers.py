@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from conftest import data_dir
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.llm import jobs, language, quality, toxicity
+from reelstats.llm.common import fit_logistic
 
 ODD = "doc_id long, text string, label string, row string"
 
@@ -25,6 +28,24 @@ def test_quality_on_held_out_documents(spark):
     assert found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0] > 0.97
 
 
+def test_quality_learns_from_every_document(spark):
+    """Each made-up text has words of its own, and far more than two parts of text are trained on."""
+    rows = [(i, " ".join(f"{'good' if i % 2 else 'poor'}{i}x{j * i % 97}" for j in range(300)), i % 2) for i in range(240)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.fit(documents, documents.select("doc_id", "label"), together=150)
+    assert b"poor" in model.bad and b"good" in model.good
+    assert max(len(model.bad), len(model.good)) <= quality.DICTIONARY_BYTES
+    assert len(set(re.findall(rb"poor(\d+)x", model.bad))) > 40
+
+
+def test_calibration_counts_repeated_rows():
+    rng = np.random.default_rng(3)
+    x, times = rng.normal(size=(50, 2)), rng.integers(1, 5, 50)
+    y = (x[:, 0] + rng.normal(size=50) > 0).astype(float)
+    repeated = fit_logistic(np.repeat(x, times, axis=0), np.repeat(y, times))
+    assert fit_logistic(x, y, times=times) == pytest.approx(repeated)
+
+
 def test_language_on_held_out_documents(spark):
     documents = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet").select("doc_id", "lang")
     found = jobs.languages(spark, data_dir("sf0.1")).where("held_out").join(documents, "doc_id").where("lang IS NOT NULL")
