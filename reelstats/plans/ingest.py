@@ -104,15 +104,19 @@ def load_csv_tables(spark: SparkSession, csv_dir: str) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, name: str) -> DataFrame:
-    """Row, null, distinct and character counts of every column of a table."""
+    """Row, null, distinct and character counts of every column of a stored table.
+
+    Each column is read and counted alone: together, a task would hold the
+    distinct values of all columns, each with the room of a whole row.
+    """
     facts = []
     for field in rows.schema:
         is_text = isinstance(field.dataType, T.StringType)
         size = F.coalesce(F.sum(F.length(field.name)), F.lit(0)) if is_text else F.lit(None).cast("bigint")
-        facts.append(F.struct(F.lit(field.name).alias("column"), F.count(F.lit(1)).alias("rows"),
-                              F.count_if(F.col(field.name).isNull()).alias("nulls"),
-                              F.countDistinct(field.name).alias("distinct_values"), size.alias("characters")))
-    return rows.agg(F.array(*facts).alias("facts")).select(F.lit(name).alias("table"), F.inline("facts"))
+        facts.append(rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(field.name).isNull()).alias("nulls"),
+                              F.countDistinct(field.name).alias("distinct_values"), size.alias("characters"))
+                     .select(F.lit(name).alias("table"), F.lit(field.name).alias("column"), "*"))
+    return reduce(DataFrame.unionAll, facts)
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from reelstats.functions.time import epoch_is_integer
 from reelstats.operators import genres, tags
-from reelstats.plans.ingest import load_csv_tables
+from reelstats.plans.ingest import column_profile, load_csv_tables
 from reelstats.sources.csv import export_csv
 from reelstats.sources.schemas import RAW_SCHEMAS
 from reelstats.sources.tables import read_table
@@ -55,3 +55,11 @@ def test_means_keep_all_digits(spark):
 def test_epoch_text_is_digits_to_its_end(spark):
     texts = spark.createDataFrame([("1" * 20,), ("-5",), ("123\n",), ("1.5",), ("",)], "t string")
     assert [r[0] for r in texts.select(epoch_is_integer("t")).collect()] == [True, True, False, False, False]
+
+
+def test_columns_are_profiled_alone(spark):
+    rows = spark.createDataFrame([(1, None), (2, "a"), (2, "bc")], "id long, name string")
+    profile = column_profile(rows, "t")
+    assert [tuple(r) for r in profile.collect()] == [("t", "id", 3, 0, 2, None), ("t", "name", 3, 1, 2, 3)]
+    # several distinct counts at once would repeat each row for every column
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
