@@ -12,10 +12,11 @@ from conftest import data_dir
 from reelstats.functions.time import epoch_is_integer
 from reelstats.operators import genres, tags
 from reelstats.plans.ingest import column_profile, load_csv_tables
+from reelstats.session import work_dir
 from reelstats.sources.csv import export_csv
-from reelstats.sources.schemas import RAW_SCHEMAS
+from reelstats.sources.schemas import RATINGS, RAW_SCHEMAS
 from reelstats.sources.tables import read_table
-from reelstats.streaming import jobs
+from reelstats.streaming import feeds, jobs
 
 
 def test_stream_reads_part_files_and_goes_on(spark, scratch_dir):
@@ -63,3 +64,10 @@ def test_columns_are_profiled_alone(spark):
     assert [tuple(r) for r in profile.collect()] == [("t", "id", 3, 0, 2, None), ("t", "name", 3, 1, 2, 3)]
     # several distinct counts at once would repeat each row for every column
     assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_updates_are_shuffled_before_the_newest_is_taken(spark):
+    ratings = spark.createDataFrame([], RATINGS)
+    totals = feeds.current_rollup(feeds.movie_day_rollup(ratings), work_dir(spark, "no-updates"), ["movie_id", "day"])
+    plan = totals._jdf.queryExecution().sparkPlan().toString()  # the source comes last
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
