Take ratings_with_history by period for busy keys only

Symptom: ratings_with_history shuffled about twelve times as many bytes as its table of ratings holds.
Evidence: For nearly every rating, a sum by movie or rater and period was shuffled three times and joined back, though few keys have too many ratings for one window. Every row also carried columns that can be worked out after the shuffle.
Fix: Only keys with more than 10,000 ratings are taken by period. At most 10,000 such keys go to all tasks, whatever the number of ratings. The shuffle moves the ratings' own columns and the period.
Effect: at 1 GB of input CPU 1330 -> 937 s, shuffle 8.05 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 3.02 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 6123 -> 4171 s, shuffle 48.73 -> 23.38 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 18.10 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1159 -> 840 s, shuffle 7.40 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.92 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -1,9 +1,8 @@
 """What was known at an earlier time: ratings before a rating, the cohort of each year.
 
-Running totals over a key are taken in steps, so that no window sorts all
-ratings of a hot movie or a busy rater. One window runs over the ratings of a
-key and period of 30 days. What came in earlier periods is added to it, from
-the sums of each period.
+Running totals come from one window over all ratings of a key. Only a hot movie
+or a busy rater is taken in steps, so that no window sorts all of its ratings:
+one window for each period of 30 days, to which the sums of earlier periods are added.
 """
 
 from __future__ import annotations
@@ -16,40 +15,63 @@ from reelstats.functions.time import strict_epoch_seconds
 
 DAY_SECONDS = 86_400
 PERIOD_SECONDS = 30 * DAY_SECONDS
+MOST_BUSY_KEYS = 10_000
 
 
-def with_totals_before(timed: DataFrame, totals: DataFrame, key: str, name: str) -> DataFrame:
-    """``timed`` with the number and exact mean of the ratings of the same ``key``
+def busiest_keys(ratings: DataFrame, key: str, most_together: int) -> DataFrame:
+    """Values of ``key`` with more than ``most_together`` ratings, those with most
+    ratings if there are over ``MOST_BUSY_KEYS``.
+
+    The bound keeps the result small enough for every task at any number of
+    ratings. A value beyond it has less than its share of them, one in ``MOST_BUSY_KEYS``.
+    """
+    counts = ratings.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return (counts.where(F.col("rows") > most_together).orderBy(F.col("rows").desc(), key)
+            .limit(MOST_BUSY_KEYS).select(key))
+
+
+def with_totals_before(rated: DataFrame, timed: DataFrame, key: str, name: str, most_together: int) -> DataFrame:
+    """``rated`` with the number and exact mean of the ratings of the same ``key``
     in all strictly earlier seconds, as ``<name>_prior_ratings`` and ``<name>_prior_mean``.
 
-    ``timed`` has the submit time as ``second`` and ``period``. ``totals`` has the
-    ratings that count. A row without a key gets nulls.
+    ``rated`` holds the ratings in ``timed``, perhaps with further columns. A row
+    without a key gets nulls.
     """
+    busiest = busiest_keys(timed, key, most_together)
+    second = strict_epoch_seconds("submit_time_epoch")
+    period = F.floor(second / PERIOD_SECONDS)
     parts = {"rows": F.count(F.lit(1)), "tenths": F.sum(tenths("rating")), "rated": F.count("rating")}
     earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    periods = (totals.groupBy(key, "period").agg(*[part.alias(c) for c, part in parts.items()])
+    periods = (timed.join(busiest, key).groupBy(key, period.alias("period")).agg(*[part.alias(c) for c, part in parts.items()])
                .select(key, "period", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in parts]))
+
+    # The period is null where the ratings of a key stay together. What the window needs
+    # besides is worked out after the shuffle, which then moves fewer columns.
+    spread = (rated.join(busiest.withColumn("busy", F.lit(True)), key, "left")
+              .select(*rated.columns, F.when(F.col("busy") | F.col(key).isNull(), period).alias("period"))
+              .repartition(key, "period").withColumn("second", second))
     within = Window.partitionBy(key, "period").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
-    found = (timed.select("*", *[F.coalesce(part.over(within), F.lit(0)).alias(c) for c, part in parts.items()])
+    found = (spread.select("*", *[F.coalesce(part.over(within), F.lit(0)).alias(c) for c, part in parts.items()])
              .join(periods, [key, "period"], "left"))
-    rows, total, rated = (F.col(c) + F.col(f"earlier_{c}") for c in parts)
-    return found.select(*timed.columns, rows.alias(f"{name}_prior_ratings"), mean_from_sum(total, rated).alias(f"{name}_prior_mean"))
+    rows, total, n = (F.col(c) + F.when(F.col("period").isNull(), 0).otherwise(F.col(f"earlier_{c}")) for c in parts)
+    return found.select(*rated.columns, rows.alias(f"{name}_prior_ratings"), mean_from_sum(total, n).alias(f"{name}_prior_mean"))
 
 
-def with_history(ratings: DataFrame) -> DataFrame:
+def with_history(ratings: DataFrame, most_together: int = 10_000) -> DataFrame:
     """Every rating with the number and exact mean of the earlier ratings of its
     movie and of its rater.
 
     Ratings of the same second don't count for one another. A rating without a
     submit time has no history and counts for no other. All ratings are shuffled
-    once for each of the two keys.
+    once for each of the two keys; those of a key with more than ``most_together``
+    are spread over several tasks.
     """
-    second = strict_epoch_seconds("submit_time_epoch")
-    timed = (ratings.withColumn("second", second).where(F.col("second").isNotNull())
-             .withColumn("period", F.floor(F.col("second") / PERIOD_SECONDS)))
-    found = with_totals_before(with_totals_before(timed, timed, "user_id", "user"), timed, "movie_id", "movie")
+    timed = ratings.where(F.col("submit_time_epoch").isNotNull())
+    found = with_totals_before(timed, timed, "user_id", "user", most_together)
+    found = with_totals_before(found, timed, "movie_id", "movie", most_together)
     history = ["movie_prior_ratings", "movie_prior_mean", "user_prior_ratings", "user_prior_mean"]
-    untimed = ratings.where(second.isNull()).select("*", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in history])
+    untimed = ratings.where(F.col("submit_time_epoch").isNull()).select(
+        "*", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in history])
     return found.select(*ratings.columns, *history).unionByName(untimed)
 
 

@@ -41,13 +41,14 @@ def test_history_across_days_and_within_a_second(spark):
         (1, 7, str(3 * day + 5), 4, 2.0, 2, 3.0), (1, 8, "-5", 0, None, 0, None), (1, 7, None, None, None, None, None)], key=str)
 
 
-def test_history_over_months_needs_no_stored_totals(spark, scratch_dir):
+@pytest.mark.parametrize("most_together", [0, 90, 10_000])  # all keys by period, some, none
+def test_history_over_months_needs_no_stored_totals(spark, scratch_dir, most_together):
     draw, stored = random.Random(3), f"{scratch_dir}/reelstats"
     # made-up ratings in a few seconds of several months, around 1970 too
     times = [m * history.PERIOD_SECONDS + s for m in (-2, -1, 0, 1, 5) for s in (-1, 0, 1)]
     rows = [(draw.randrange(4), draw.randrange(3), draw.choice([None, 0.5, 3.0, 4.5]), draw.choice(times)) for _ in range(300)]
     before = set(os.listdir(stored)) if os.path.isdir(stored) else set()
-    found = history.with_history(ratings(spark, rows)).collect()
+    found = history.with_history(ratings(spark, rows), most_together).collect()
     assert (set(os.listdir(stored)) if os.path.isdir(stored) else set()) == before
 
     def prior(key: int, value: int, time: int) -> tuple:
@@ -62,6 +63,21 @@ def test_history_over_months_needs_no_stored_totals(spark, scratch_dir):
         assert (r.user_prior_ratings, r.user_prior_mean) == prior(0, r.user_id, time)
 
 
+def test_only_keys_with_many_ratings_are_taken_by_period(spark, monkeypatch):
+    rows = [(u, None, 3.0, t) for u, n in ((1, 4), (2, 2), (3, 3), (4, 3), (None, 9)) for t in range(n)]
+    assert rows_of(history.busiest_keys(ratings(spark, rows), "user_id", 2)) == [(1,), (3,), (4,)]
+    monkeypatch.setattr(history, "MOST_BUSY_KEYS", 2)
+    assert rows_of(history.busiest_keys(ratings(spark, rows), "user_id", 2)) == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("most_together", [0, 10_000])
+def test_history_of_rows_without_a_key_is_null(spark, most_together):
+    rows = [(1, None, 4.0, 5), (1, None, 2.0, 9), (None, 7, 3.0, 7), (None, 7, None, 8)]
+    found = history.with_history(ratings(spark, rows), most_together).select(
+        "submit_time_epoch", "movie_prior_ratings", "movie_prior_mean", "user_prior_ratings", "user_prior_mean")
+    assert rows_of(found) == [("5", None, None, 0, None), ("7", 0, None, None, None), ("8", 1, 3.0, None, None), ("9", None, None, 1, 4.0)]
+
+
 def test_a_title_leaves_the_cohort_and_enters_again(spark):
     yearly = [("a", 2000, 5), ("b", 2000, 1), ("b", 2002, 9), ("a", 2005, 20)]
     found = rows_of(history.cohort_changes(spark.createDataFrame(yearly, "title string, submit_year int, rows long"), 0.9))
