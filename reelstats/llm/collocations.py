@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from reelstats.session import ship_package
 # Characters that end a piece, and blanks between words; phrases lie within a piece.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
+TO_BLANKS = bytes.maketrans(BREAKS, b" " * len(BREAKS))
 
 # Language of texts without one.
 UNKNOWN = "und"
@@ -200,6 +202,18 @@ def first_alike(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes:
     return np.where(same, alike, np.arange(len(alike)))
 
 
+def split_words(text: bytes) -> pa.Array:
+    """The words of a text in their order."""
+    words = pc.ascii_split_whitespace(pa.array([text.translate(TO_BLANKS)], pa.string())).flatten()
+    return words.filter(pc.not_equal(words, ""))
+
+
+def joined_words(words: pa.Array, first: np.ndarray, n: int) -> pa.Array:
+    """The runs of ``n`` words that begin at ``first``, each joined by blanks."""
+    runs = words.take(pa.array((first[:, None] + np.arange(n)).ravel()))
+    return pc.binary_join(pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32) * n, runs), " ")
+
+
 def read_phrases(texts: DataFrame, longest: int, frequent, bits: int) -> DataFrame:
     """Text, exact count and an occurrence of the runs whose fingerprints are in ``frequent``.
 
@@ -224,9 +238,11 @@ def read_phrases(texts: DataFrame, longest: int, frequent, bits: int) -> DataFra
             starts, ends, pieces, words = hasher.words(letters)
             owners = np.searchsorted(begins, starts, "right") - 1
             alike = first_alike(letters, starts, ends, words)
+            spelled = split_words(text)
             salts = language_salts(languages)[owners]
             texts_with_words, n_words = np.unique(owners, return_counts=True)
-            owned, sizes, phrases, counts = [texts_with_words], [0] * len(n_words), [b""] * len(n_words), [n_words]
+            owned, counts = [texts_with_words], [n_words]
+            sizes, phrases = [np.zeros(len(n_words), np.int32)], [pa.array([""] * len(n_words), pa.string())]
             for n, at, found in hasher.runs(pieces, words, salts, longest, longest, frequent.value):
                 _, first, group = np.unique(found, return_index=True, return_inverse=True)
                 pointer = at[first][group]
@@ -237,12 +253,11 @@ def read_phrases(texts: DataFrame, longest: int, frequent, bits: int) -> DataFra
                 shown = np.r_[at[first], at[~same]]
                 owned.append(owners[shown])
                 counts += [np.bincount(group[same], minlength=len(first)), np.ones(len(at) - same.sum(), np.int64)]
-                sizes += [n] * len(shown)
-                phrases += [text[i:j] for i, j in zip(starts[shown].tolist(), ends[shown + n - 1].tolist())]
+                sizes.append(np.full(len(shown), n, np.int32))
+                phrases.append(joined_words(spelled, shown, n))
             owned = np.concatenate(owned)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(languages).take(pa.array(owned)), pa.array(sizes, pa.int32()),
-                 pa.array([(b" ".join(x.split()) if b"  " in x or b"\t" in x else x).decode() for x in phrases], pa.string()),
+                [pa.array(languages).take(pa.array(owned)), pa.array(np.concatenate(sizes)), pa.concat_arrays(phrases),
                  pa.array(np.concatenate(counts)), pa.array(ids, id_type).take(pa.array(owned))],
                 names=["lang", "size", "phrase", "occurrences", "doc_id"])
 

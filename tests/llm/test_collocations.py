@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from reelstats.llm.collocations import collocations, frequent_phrases
+from reelstats.llm.collocations import Fingerprints, collocations, frequent_phrases, joined_words, split_words
 
 SCHEMA = "doc_id long, text string, lang string, phrase string"
 
@@ -87,6 +88,16 @@ def test_points_to_an_occurrence(spark, rows):
         assert tuple(p.phrase.split(" ")) in counted([texts[p.doc_id]])[0][p.lang]
 
 
+def test_spelled_words_are_those_that_are_hashed():
+    # made-up text with signs that other splitters take for blanks or ends of lines
+    text = "  new\tyork, é\x1cb\x85c\u2028d\xa0e.\r\n\x0b\x00 f;g!  h?\x0c:".encode()
+    starts, ends, _, _ = Fingerprints().words(np.frombuffer(text, np.uint8))
+    words = split_words(text)
+    assert words.to_pylist() == [text[i:j].decode() for i, j in zip(starts, ends)]
+    assert joined_words(words, np.array([0, 4]), 2).to_pylist() == ["new york", "f g"]
+    assert split_words(b" .\n").to_pylist() == []
+
+
 def test_no_words_give_no_rows(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(1, None, "en", None), (2, " ,", None, None)], SCHEMA)).collect() == []
